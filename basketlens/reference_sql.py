@@ -1,0 +1,36 @@
+"""Plain-SQL statements of the jobs, for checking them on a second engine.
+
+Each job that has one keeps a ``<job>.sql`` file beside its code. The file
+holds either a complete statement or, when it begins with a comma, CTEs and a
+final SELECT that extend the shared definitions in ``basis.sql`` of the same
+folder. The statements use the DuckDB dialect and read the input tables as
+views named after them. They state what each job returns in the simplest form
+(range joins, global row numbers), independent of how the Spark jobs compute it.
+"""
+
+from __future__ import annotations
+
+from functools import cache
+from pathlib import Path
+
+_ROOT = Path(__file__).resolve().parent
+
+
+@cache
+def _index() -> dict[str, Path]:
+    return {p.stem: p for p in sorted(_ROOT.rglob("*.sql")) if p.stem != "basis"}
+
+
+def names() -> list[str]:
+    """Jobs that have a plain-SQL statement."""
+    return sorted(_index())
+
+
+def statement(name: str) -> str:
+    """The complete statement for job ``name``."""
+    path = _index()[name]
+    body = path.read_text().strip()
+    shared = path.parent / "basis.sql"
+    if shared.exists() and (body.startswith(",") or body.upper().startswith("SELECT")):
+        return f"{shared.read_text().strip()}\n{body}"
+    return body
