@@ -12,9 +12,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators import basis, cross_sell, customers as cust, groups as grp, history, offers, windows
+import uuid
+
+from basketlens.operators import basis, cross_sell, customers as cust, groups as grp, history, offers, quality, \
+    segments, windows
 from basketlens.operators.groups import MarginLastN
-from basketlens.sources.tables import RetailTables, read_tables
+from basketlens.plans import campaign, loading, merge
+from basketlens.session import checkpoint_root
+from basketlens.sources import export, feeds, store
+from basketlens.sources.tables import SCHEMAS, RetailTables, read_feed, read_tables, table_path
+from basketlens.streaming import ingest, metrics
+from basketlens.streaming import offers as stream_offers
 
 
 def _tables(spark: SparkSession, root: str) -> RetailTables:
@@ -26,6 +34,14 @@ def _default_window(t: RetailTables) -> tuple[DataFrame, dt.datetime]:
     return windows.lines_in_period(basis.sales_lines(t), None, fin), fin
 
 
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the session's shared checkpoint folder."""
+    root = checkpoint_root(spark)
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+    return f"{root.rstrip('/')}/basketlens/{job}/{uuid.uuid4().hex}"
+
+
 def _register(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df
@@ -297,3 +313,180 @@ def offer_cross_sell_by_affinity(spark: SparkSession, root: str) -> DataFrame:
 
 def offer_cross_sell_pair_share(spark: SparkSession, root: str) -> DataFrame:
     return cross_sell.offer_cross_sell(_tables(spark, root), share_scope="pair")
+
+
+# Segment reports ------------------------------------------------------------
+
+def segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    return segments.segment_summary(cust.customers(_tables(spark, root)))
+
+
+def segment_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return segments.segment_transitions(_tables(spark, root))
+
+
+def approx_segment_cutoffs(spark: SparkSession, root: str) -> DataFrame:
+    return segments.approx_segment_cutoffs(cust.customer_summary(_tables(spark, root)))
+
+
+# Data quality -----------------------------------------------------------------
+
+def validate_names(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_names(_tables(spark, root).personal_info)
+
+
+def validate_emails(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_emails(_tables(spark, root).personal_info)
+
+
+def validate_phones(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_phones(_tables(spark, root).personal_info)
+
+
+def validate_values(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_values(_tables(spark, root))
+
+
+def validate_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_unique_keys(_tables(spark, root))
+
+
+def validate_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_references(_tables(spark, root))
+
+
+def validate_all(spark: SparkSession, root: str) -> DataFrame:
+    """The data-quality report, also committed as a table under the session's checkpoint folder."""
+    report = quality.validate_all(_tables(spark, root))
+    folder = _run_folder(spark, "validate_all")
+    store.publish(report, folder)
+    return store.read_current(spark, folder)
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.assign_ids(_tables(spark, root).personal_info)
+
+
+def unpriced_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unpriced_lines(_tables(spark, root))
+
+
+def duplicate_prices(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_prices(_tables(spark, root).store_prices)
+
+
+def dedupe_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated receipts, committed with a quarantine of conflicting ids' rows."""
+    receipts = _tables(spark, root).receipts
+    folder = _run_folder(spark, "dedupe_receipts")
+    store.publish(quality.conflicting_receipts(receipts), f"{folder}/_quarantine")
+    store.publish(quality.dedupe_receipts(receipts), folder)
+    return store.read_current(spark, folder)
+
+
+# Loading ------------------------------------------------------------------------
+
+def load_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Strict load; raises ``ValidationError`` when any rule is violated."""
+    return loading.load_dataset(spark, root)
+
+
+def clean_load(spark: SparkSession, root: str) -> DataFrame:
+    return loading.clean_load(spark, root, out=_run_folder(spark, "clean_load"))
+
+
+# Feeds, exports and merges ------------------------------------------------------
+
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    return read_feed(spark, root)
+
+
+def import_receipts_tsv(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.accepted(feeds.parse_receipt_files(_feed(spark, root)))
+
+
+def import_lines_tsv(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.accepted(feeds.parse_line_files(_feed(spark, root)))
+
+
+def import_customers_csv(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.accepted(feeds.parse_customer_files(_feed(spark, root)))
+
+
+def export_receipts_tsv(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts written as text in the database format; returns the lines as written."""
+    folder = _run_folder(spark, "export_receipts_tsv")
+    export.write_text(export.receipts_tsv_lines(_tables(spark, root).receipts), folder)
+    return spark.read.text(folder).select(F.col("value").alias("line"))
+
+
+def export_customers_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Customers written as ';'-separated CSV; returns the records as written."""
+    folder = _run_folder(spark, "export_customers_csv")
+    records = export.customers_csv_records(_tables(spark, root).personal_info)
+    export.write_text(records, folder)
+    return records
+
+
+def upsert_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts merged with the feed, committed as one new version."""
+    t = _tables(spark, root)
+    feed = _feed(spark, root)
+    folder = _run_folder(spark, "upsert_receipts")
+    merge.write_merge(merge.upsert_receipts(t.receipts, feed), feeds.parse_receipt_files(feed), folder)
+    return store.read_current(spark, folder)
+
+
+def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers merged with the feed, committed as one new version."""
+    t = _tables(spark, root)
+    feed = _feed(spark, root)
+    folder = _run_folder(spark, "upsert_customers")
+    merge.write_merge(merge.upsert_customers(t.personal_info, feed), feeds.parse_customer_files(feed), folder)
+    return store.read_current(spark, folder)
+
+
+def append_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines with the received line files applied once; a second run adds nothing."""
+    t = _tables(spark, root)
+    folder = _run_folder(spark, "append_receipt_lines")
+    merge.apply_line_files(t.receipt_lines, _feed(spark, root), folder)
+    return store.read_current(spark, folder).select(*t.receipt_lines.columns)
+
+
+# Campaign and snapshots -----------------------------------------------------
+
+def personal_offers_all(spark: SparkSession, root: str) -> DataFrame:
+    """All offers of a campaign, committed as one dataset version."""
+    folder = _run_folder(spark, "personal_offers_all")
+    campaign.write_campaign(campaign.personal_offers(_tables(spark, root)), folder)
+    return store.read_current(spark, folder)
+
+
+def snapshot_window(spark: SparkSession, root: str) -> DataFrame:
+    return campaign.snapshot_window(_tables(spark, root), folder=_run_folder(spark, "snapshot_window"))
+
+
+# Streams ----------------------------------------------------------------------
+
+def stream_receipt_ingest(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return ingest.run_receipt_ingest(spark, t.receipts, table_path(root, "feed_lines"),
+                                     _run_folder(spark, "stream_receipt_ingest"))
+
+
+def stream_customer_metrics(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    state = _run_folder(spark, "stream_customer_metrics")
+    stream = spark.readStream.schema(SCHEMAS["receipts"]).parquet(table_path(root, "receipts"))
+    query = metrics.start_customer_metrics(stream, basis.card_owners(t), state)
+    query.awaitTermination()
+    return metrics.current_metrics(spark, state)
+
+
+def stream_offer_refresh(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    state = _run_folder(spark, "stream_offer_refresh")
+    query = stream_offers.start_offer_refresh(t, ingest.feed_stream(spark, table_path(root, "feed_lines")), state)
+    query.awaitTermination()
+    return stream_offers.current_offers(spark, state)
