@@ -1,5 +1 @@
-, win_visits AS (SELECT DISTINCT customer_id, transaction_id, transaction_datetime FROM win)
-SELECT p.customer_id, p.group_id, p.n / count(*) AS group_affinity_index
-FROM pair_period p JOIN win_visits v
-  ON v.customer_id = p.customer_id AND v.transaction_datetime BETWEEN p.first_ts AND p.last_ts
-GROUP BY p.customer_id, p.group_id, p.n
+SELECT customer_id, group_id, a AS group_affinity_index FROM aff

@@ -1,8 +1 @@
-, gaps AS (
-    SELECT customer_id, group_id,
-           trunc((epoch(ts) - epoch(lag(ts) OVER (PARTITION BY customer_id, group_id ORDER BY ts, transaction_id))) / 86400) AS gap
-    FROM pair_txn
-)
-SELECT p.customer_id, p.group_id, coalesce(avg(abs(g.gap - p.freq) / p.freq), 0) AS group_stability_index
-FROM pair_period p LEFT JOIN gaps g ON g.customer_id = p.customer_id AND g.group_id = p.group_id AND g.gap IS NOT NULL
-GROUP BY p.customer_id, p.group_id
+SELECT customer_id, group_id, s AS group_stability_index FROM stab

@@ -1,37 +1 @@
-, win_visits AS (SELECT DISTINCT customer_id, transaction_id, transaction_datetime FROM win)
-, aff AS (
-    SELECT p.customer_id, p.group_id, p.n / count(*) AS a
-    FROM pair_period p JOIN win_visits v
-      ON v.customer_id = p.customer_id AND v.transaction_datetime BETWEEN p.first_ts AND p.last_ts
-    GROUP BY p.customer_id, p.group_id, p.n
-), gaps AS (
-    SELECT customer_id, group_id,
-           trunc((epoch(ts) - epoch(lag(ts) OVER (PARTITION BY customer_id, group_id ORDER BY ts, transaction_id))) / 86400) AS gap
-    FROM pair_txn
-), stab AS (
-    SELECT p.customer_id, p.group_id, coalesce(avg(abs(g.gap - p.freq) / p.freq), 0) AS s
-    FROM pair_period p LEFT JOIN gaps g
-      ON g.customer_id = p.customer_id AND g.group_id = p.group_id AND g.gap IS NOT NULL
-    GROUP BY p.customer_id, p.group_id
-), money AS (
-    SELECT p.customer_id, p.group_id,
-           CAST(sum(w.sku_summ_paid) FILTER (WHERE w.transaction_datetime >= fin.fin - INTERVAL 100051 DAY)
-                - sum(w.sku_cost) FILTER (WHERE w.transaction_datetime >= fin.fin - INTERVAL 100051 DAY)
-                AS DECIMAL(38,23)) AS margin,
-           min(CAST(w.sku_discount AS DECIMAL(38,18)) / w.sku_summ) FILTER (WHERE w.sku_discount > 0 AND w.sku_summ <> 0) AS min_disc,
-           CAST(sum(w.sku_summ_paid) FILTER (WHERE w.sku_discount > 0) AS DOUBLE)
-             / nullif(CAST(sum(w.sku_summ) FILTER (WHERE w.sku_discount > 0) AS DOUBLE), 0) AS avg_disc
-    FROM pair_period p CROSS JOIN fin
-    JOIN win w ON w.customer_id = p.customer_id AND w.group_id = p.group_id
-    GROUP BY p.customer_id, p.group_id
-), share AS (
-    SELECT customer_id, group_id, count(*) FILTER (WHERE discounted) / count(*) AS d
-    FROM pair_txn GROUP BY customer_id, group_id
-)
-SELECT p.customer_id, p.group_id, aff.a AS group_affinity_index,
-       trunc((epoch(fin.fin) - epoch(p.last_ts)) / 86400) / p.freq AS group_churn_rate,
-       stab.s AS group_stability_index, money.margin AS group_margin, share.d AS group_discount_share,
-       coalesce(money.min_disc, 0) AS group_minimum_discount, coalesce(money.avg_disc, 0) AS group_average_discount
-FROM pair_period p CROSS JOIN fin
-JOIN aff USING (customer_id, group_id) JOIN stab USING (customer_id, group_id)
-JOIN money USING (customer_id, group_id) JOIN share USING (customer_id, group_id)
+SELECT * FROM grp

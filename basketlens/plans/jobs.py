@@ -471,14 +471,15 @@ def snapshot_window(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_receipt_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return ingest.run_receipt_ingest(spark, t.receipts, table_path(root, "feed_lines"),
-                                     _run_folder(spark, "stream_receipt_ingest"))
+    return ingest.run_receipt_ingest(spark, t.receipts, root, _run_folder(spark, "stream_receipt_ingest"),
+                                     file_glob="feed_lines.parquet")
 
 
 def stream_customer_metrics(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     state = _run_folder(spark, "stream_customer_metrics")
-    stream = spark.readStream.schema(SCHEMAS["receipts"]).parquet(table_path(root, "receipts"))
+    stream = (spark.readStream.schema(SCHEMAS["receipts"]).option("pathGlobFilter", "receipts.parquet")
+              .parquet(root))
     query = metrics.start_customer_metrics(stream, basis.card_owners(t), state)
     query.awaitTermination()
     return metrics.current_metrics(spark, state)
@@ -487,6 +488,6 @@ def stream_customer_metrics(spark: SparkSession, root: str) -> DataFrame:
 def stream_offer_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     state = _run_folder(spark, "stream_offer_refresh")
-    query = stream_offers.start_offer_refresh(t, ingest.feed_stream(spark, table_path(root, "feed_lines")), state)
+    query = stream_offers.start_offer_refresh(t, ingest.feed_stream(spark, root, "feed_lines.parquet"), state)
     query.awaitTermination()
     return stream_offers.current_offers(spark, state)

@@ -23,12 +23,15 @@ RECORDS = "records"
 CHECKPOINT = "_checkpoint"
 
 
-def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of feed rows from parquet files at ``path`` (a folder or a glob)."""
+def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+                files_per_batch: int | None = None) -> DataFrame:
+    """A stream of feed rows from the parquet files in ``folder`` (optionally only those matching a glob)."""
     reader = spark.readStream.schema(FEED_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def parsed_receipt_schema() -> T.StructType:
@@ -78,9 +81,9 @@ def quarantined_records(spark: SparkSession, state_dir: str) -> DataFrame:
     return feeds.rejected(ingested_records(spark, state_dir))
 
 
-def run_receipt_ingest(spark: SparkSession, receipts: DataFrame, feed_path: str, state_dir: str,
-                       files_per_batch: int | None = None) -> DataFrame:
+def run_receipt_ingest(spark: SparkSession, receipts: DataFrame, feed_folder: str, state_dir: str,
+                       file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Process every feed file available now, then return the merged receipts table."""
-    query = start_receipt_ingest(feed_stream(spark, feed_path, files_per_batch), state_dir)
+    query = start_receipt_ingest(feed_stream(spark, feed_folder, file_glob, files_per_batch), state_dir)
     query.awaitTermination()
     return current_receipts(receipts, state_dir)
