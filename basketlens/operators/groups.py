@@ -30,8 +30,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.time import whole_days
-from basketlens.operators.history import PAIR, group_frequency, pair_receipts
+from basketlens.operators.history import PAIR, group_frequency, named_pairs, receipt_groups
 from basketlens.operators.ordering import previous_instant, running_total
+from basketlens.operators.reuse import materialize
 
 GRAINS = ("transaction", "line")
 
@@ -66,19 +67,19 @@ def _weight(grain: str) -> Column:
     return F.lit(1).cast("long") if grain == "transaction" else F.col("lines").cast("long")
 
 
-def chain_newest_receipts(window: DataFrame, n: int) -> DataFrame:
-    """transaction_id of the window's newest ``n`` receipts, all customers together.
+def chain_newest_receipts(facts: DataFrame, n: int) -> DataFrame:
+    """transaction_id of the newest ``n`` receipts, all customers together.
 
     A global top-n: each task keeps its own best ``n`` before a single small merge.
     """
     if n < 0:
         raise ValueError("n must be >= 0")
-    receipts = window.select("transaction_id", "transaction_datetime").distinct()
+    receipts = facts.select("transaction_id", "transaction_datetime").distinct()
     return (receipts.orderBy(F.col("transaction_datetime").desc(), F.col("transaction_id").desc())
             .limit(n).select("transaction_id"))
 
 
-def _margin_flag(receipts: DataFrame, window: DataFrame, fin: dt.datetime, rule: MarginRule) -> DataFrame:
+def _margin_flag(receipts: DataFrame, facts: DataFrame, fin: dt.datetime, rule: MarginRule) -> DataFrame:
     ts = F.col("transaction_datetime")
     if isinstance(rule, MarginByPeriod):
         cut = fin - dt.timedelta(days=rule.lookback_days)
@@ -88,7 +89,7 @@ def _margin_flag(receipts: DataFrame, window: DataFrame, fin: dt.datetime, rule:
             return receipts.withColumn("_in_margin", F.lit(True))
         return receipts.withColumn("_in_margin", ts >= F.lit(rule.start).cast("timestamp_ntz"))
     if isinstance(rule, MarginLastN):
-        kept = chain_newest_receipts(window, rule.n).withColumn("_in_margin", F.lit(True))
+        kept = chain_newest_receipts(facts, rule.n).withColumn("_in_margin", F.lit(True))
         return (receipts.join(F.broadcast(kept), "transaction_id", "left")
                 .withColumn("_in_margin", F.coalesce(F.col("_in_margin"), F.lit(False))))
     raise ValueError(f"unknown margin rule {rule!r}")
@@ -100,11 +101,14 @@ def _margin(paid: Column, cost: Column) -> Column:
     return paid.cast("decimal(37,23)") - cost.cast("decimal(37,23)")
 
 
-def pair_summary(window: DataFrame, fin: dt.datetime, grain: str = "transaction",
+def pair_summary(facts: DataFrame, fin: dt.datetime, grain: str = "transaction",
                  margin: MarginRule = MarginByPeriod()) -> DataFrame:
-    """One aggregate per pair with every count, sum and extreme the metrics need."""
+    """One aggregate per pair with every count, sum and extreme the metrics need.
+
+    ``facts`` is ``receipt_groups`` of the analysis window.
+    """
     k = _weight(grain)
-    receipts = _margin_flag(pair_receipts(window), window, fin, margin)
+    receipts = _margin_flag(named_pairs(facts), facts, fin, margin)
     disc_purchases = (F.count_if(F.col("disc_lines") > 0) if grain == "transaction"
                       else F.sum("disc_lines"))
     flag = F.col("_in_margin")
@@ -139,25 +143,25 @@ def pair_summary(window: DataFrame, fin: dt.datetime, grain: str = "transaction"
     )
 
 
-def customer_visit_counts(window: DataFrame, grain: str = "transaction") -> DataFrame:
+def customer_visit_counts(facts: DataFrame, grain: str = "transaction") -> DataFrame:
     """(customer_id, transaction_datetime, w, cum): visits at each instant and the running count.
 
     All of the customer's window lines count, NULL groups included.
     """
-    per_receipt = window.groupBy("customer_id", "transaction_id", "transaction_datetime").agg(
-        F.count(F.lit(1)).alias("lines"))
+    per_receipt = facts.groupBy("customer_id", "transaction_id", "transaction_datetime").agg(
+        F.sum("lines").alias("lines"))
     per_instant = per_receipt.groupBy("customer_id", "transaction_datetime").agg(
         F.sum(_weight(grain)).alias("w"))
     return running_total(per_instant, ["customer_id"], "transaction_datetime", "w", "cum")
 
 
-def affinity(summary: DataFrame, window: DataFrame, grain: str = "transaction") -> DataFrame:
+def affinity(summary: DataFrame, facts: DataFrame, grain: str = "transaction") -> DataFrame:
     """(customer_id, group_id, group_affinity_index) from a pair summary.
 
     The divisor is the customer's visits with first <= time <= last: the
     running count at ``last`` minus the running count before ``first``.
     """
-    visits = customer_visit_counts(window, grain)
+    visits = customer_visit_counts(facts, grain)
     at_first = visits.select("customer_id", F.col("transaction_datetime").alias("first_group_purchase_date"),
                              (F.col("cum") - F.col("w")).alias("_before_first"))
     at_last = visits.select("customer_id", F.col("transaction_datetime").alias("last_group_purchase_date"),
@@ -170,7 +174,7 @@ def affinity(summary: DataFrame, window: DataFrame, grain: str = "transaction")
                     .alias("group_affinity_index")))
 
 
-def stability(summary: DataFrame, window: DataFrame, grain: str = "transaction") -> DataFrame:
+def stability(summary: DataFrame, facts: DataFrame, grain: str = "transaction") -> DataFrame:
     """(customer_id, group_id, group_stability_index) from a pair summary.
 
     With S = whole days(first, last) + 1 and n purchases the frequency is S/n,
@@ -178,7 +182,7 @@ def stability(summary: DataFrame, window: DataFrame, grain: str = "transaction")
     histogram per pair (bounded by the number of distinct day counts), then
     joined to the pair's n and S.
     """
-    instants = (pair_receipts(window).withColumn("_k", _weight(grain))
+    instants = (named_pairs(facts).withColumn("_k", _weight(grain))
                 .groupBy(*PAIR, "transaction_datetime").agg(F.sum("_k").alias("_k")))
     with_prev = previous_instant(instants, PAIR, "transaction_datetime", "_prev")
     gaps = with_prev.select(
@@ -202,29 +206,38 @@ def stability(summary: DataFrame, window: DataFrame, grain: str = "transaction")
             .select(*PAIR, F.coalesce(F.col("group_stability_index"), F.lit(0.0)).alias("group_stability_index")))
 
 
+def window_facts(window: DataFrame) -> DataFrame:
+    """The window reduced to (customer, group, receipt) rows, computed once for all metrics."""
+    return materialize(receipt_groups(window))
+
+
 def demand_indices(window: DataFrame, fin: dt.datetime, grain: str = "transaction") -> DataFrame:
     """Affinity, churn and stability of every pair side by side."""
-    summary = pair_summary(window, fin, grain)
+    facts = window_facts(window)
+    summary = pair_summary(facts, fin, grain)
     return (summary.select(*PAIR, "group_churn_rate")
-            .join(affinity(summary, window, grain), PAIR)
-            .join(stability(summary, window, grain), PAIR)
+            .join(affinity(summary, facts, grain), PAIR)
+            .join(stability(summary, facts, grain), PAIR)
             .select(*PAIR, "group_affinity_index", "group_churn_rate", "group_stability_index"))
 
 
-def group_metrics(window: DataFrame, fin: dt.datetime, grain: str = "transaction",
-                  margin: MarginRule = MarginByPeriod(), with_purchases: bool = False) -> DataFrame:
+def group_metrics(window: DataFrame | None, fin: dt.datetime, grain: str = "transaction",
+                  margin: MarginRule = MarginByPeriod(), with_purchases: bool = False,
+                  facts: DataFrame | None = None) -> DataFrame:
     """The full nine-column group metrics (ten with ``with_purchases``).
 
     A missing minimum or average discount becomes 0; a pair without a line
-    in the margin rule has NULL margin.
+    in the margin rule has NULL margin. Pass ``facts`` (from ``window_facts``)
+    to share the reduced window with other metrics of the same job.
     """
-    summary = pair_summary(window, fin, grain, margin)
+    facts = facts if facts is not None else window_facts(window)
+    summary = pair_summary(facts, fin, grain, margin)
     cols = [*PAIR] + (["group_purchase"] if with_purchases else []) + [
         "group_affinity_index", "group_churn_rate", "group_stability_index", "group_margin",
         "group_discount_share",
         F.coalesce(F.col("group_minimum_discount"), F.lit(0).cast("decimal(38,18)")).alias("group_minimum_discount"),
         F.coalesce(F.col("group_average_discount"), F.lit(0.0)).alias("group_average_discount"),
     ]
-    return (summary.join(affinity(summary, window, grain), PAIR)
-            .join(stability(summary, window, grain), PAIR)
+    return (summary.join(affinity(summary, facts, grain), PAIR)
+            .join(stability(summary, facts, grain), PAIR)
             .select(*cols))

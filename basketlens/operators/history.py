@@ -36,17 +36,19 @@ def line_discount_rate(discount: Column | str = "sku_discount", summ: Column | s
     return F.when(s != 0, d / s)
 
 
-def pair_receipts(window: DataFrame) -> DataFrame:
-    """One row per (customer, group, receipt) of a window's non-NULL-group lines.
-
-    Carries everything the pair metrics need so later steps never revisit lines:
-    ``lines`` (rows), ``min_rate`` (zeros included), ``discounted`` (any line
-    with a discount), ``disc_lines``, ``min_pos_rate``, money sums overall and
-    over discounted lines.
+def receipt_groups(window: DataFrame) -> DataFrame:
+    """One row per (customer, group, receipt) of a window's lines, NULL groups included.
+
+    Carries everything the pair and customer metrics need so later steps
+    never revisit lines: ``lines`` (rows), ``min_rate`` (zeros included),
+    ``disc_lines``, ``min_pos_rate``, and money sums overall and over
+    discounted lines. The receipt's store and amount ride along as keys
+    (they are constant per receipt).
     """
     disc = F.col("sku_discount") > 0
-    return (window.where(F.col("group_id").isNotNull())
-            .groupBy("customer_id", "group_id", "transaction_id", "transaction_datetime")
+    return (window
+            .groupBy("customer_id", "group_id", "transaction_id", "transaction_datetime",
+                     "transaction_store_id", "transaction_summ")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.min(line_discount_rate()).alias("min_rate"),
                  F.count_if(disc).alias("disc_lines"),
@@ -57,6 +59,16 @@ def pair_receipts(window: DataFrame) -> DataFrame:
                  F.sum(F.when(disc, F.col("sku_summ"))).alias("disc_summ")))
 
 
+def named_pairs(groups_of_receipts: DataFrame) -> DataFrame:
+    """The (customer, group, receipt) rows of non-NULL groups."""
+    return groups_of_receipts.where(F.col("group_id").isNotNull())
+
+
+def pair_receipts(window: DataFrame) -> DataFrame:
+    """``receipt_groups`` restricted to non-NULL groups."""
+    return named_pairs(receipt_groups(window))
+
+
 def transaction_min_discount(window: DataFrame) -> DataFrame:
     """Smallest discount rate per (customer, group, receipt) in a window."""
     return pair_receipts(window).select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.time import whole_days
 from basketlens.operators.basis import sales_lines
 from basketlens.operators.customers import customer_summary
-from basketlens.operators.groups import MarginLastN, MarginOverWindow, group_metrics
+from basketlens.operators.groups import MarginLastN, MarginOverWindow, group_metrics, window_facts
 from basketlens.operators.history import PAIR
 from basketlens.operators.windows import clamp_period, lines_in_period, lines_last_n
 from basketlens.sources.tables import RetailTables
@@ -32,14 +32,15 @@ def default_groups(tables: RetailTables) -> DataFrame:
     return group_metrics(window, fin)
 
 
-def target_average_check(window: DataFrame, avg_coeff: Decimal | str = Decimal("1.15")) -> DataFrame:
+def target_average_check(facts: DataFrame, avg_coeff: Decimal | str = Decimal("1.15")) -> DataFrame:
     """Mean receipt amount over the customer's window receipts x ``avg_coeff``, to 4 places.
 
-    The sum is exact; the coefficient is an exact decimal; rounding is half away from zero.
+    ``facts`` are window lines or their ``receipt_groups``; each receipt counts
+    once. The sum is exact; the coefficient is an exact decimal; rounding is
+    half away from zero.
     """
     coeff = F.lit(Decimal(str(avg_coeff)))
-    receipts = window.groupBy("customer_id", "transaction_id").agg(
-        F.first("transaction_summ").alias("transaction_summ"))
+    receipts = facts.select("customer_id", "transaction_id", "transaction_summ").distinct()
     per_customer = receipts.groupBy("customer_id").agg(
         F.sum("transaction_summ").alias("_summ"), F.count(F.lit(1)).alias("_n"))
     measure = F.round(F.col("_summ") * coeff / F.col("_n").cast("decimal(20,0)"), 4)
@@ -116,9 +117,10 @@ def offer_average_check(tables: RetailTables, window_kind: str = "period",
         raise ValueError(f"unknown window kind {window_kind!r}")
     if margin_cap is not None:
         margin = MarginLastN(margin_cap)
-    groups = group_metrics(window, fin, margin=margin)
+    facts = window_facts(window)
+    groups = group_metrics(None, fin, margin=margin, facts=facts)
     rewards = reward_groups(groups, tables.sku_groups, max_churn_ind, max_disc_share, allow_share)
-    return (target_average_check(window, avg_coeff).join(rewards, "customer_id")
+    return (target_average_check(facts, avg_coeff).join(rewards, "customer_id")
             .select(*OFFER_COLUMNS))
 
 

@@ -111,17 +111,19 @@ def periods_by_transaction(spark: SparkSession, root: str) -> DataFrame:
 
 def group_affinity(spark: SparkSession, root: str) -> DataFrame:
     window, fin = _default_window(_tables(spark, root))
-    return grp.affinity(grp.pair_summary(window, fin), window)
+    facts = grp.window_facts(window)
+    return grp.affinity(grp.pair_summary(facts, fin), facts)
 
 
 def group_churn_rate(spark: SparkSession, root: str) -> DataFrame:
     window, fin = _default_window(_tables(spark, root))
-    return grp.pair_summary(window, fin).select(*history.PAIR, "group_churn_rate")
+    return grp.pair_summary(history.receipt_groups(window), fin).select(*history.PAIR, "group_churn_rate")
 
 
 def group_stability(spark: SparkSession, root: str) -> DataFrame:
     window, fin = _default_window(_tables(spark, root))
-    return grp.stability(grp.pair_summary(window, fin), window)
+    facts = grp.window_facts(window)
+    return grp.stability(grp.pair_summary(facts, fin), facts)
 
 
 def group_demand_indices(spark: SparkSession, root: str) -> DataFrame:
@@ -131,27 +133,27 @@ def group_demand_indices(spark: SparkSession, root: str) -> DataFrame:
 
 def group_margin_by_period(spark: SparkSession, root: str) -> DataFrame:
     window, fin = _default_window(_tables(spark, root))
-    return grp.pair_summary(window, fin, margin=grp.MarginByPeriod(100051)).select(*history.PAIR, "group_margin")
+    return grp.pair_summary(history.receipt_groups(window), fin, margin=grp.MarginByPeriod(100051)).select(*history.PAIR, "group_margin")
 
 
 def group_margin_last_n(spark: SparkSession, root: str) -> DataFrame:
     window, fin = _default_window(_tables(spark, root))
-    return grp.pair_summary(window, fin, margin=MarginLastN(1000)).select(*history.PAIR, "group_margin")
+    return grp.pair_summary(history.receipt_groups(window), fin, margin=MarginLastN(1000)).select(*history.PAIR, "group_margin")
 
 
 def group_discount_share(spark: SparkSession, root: str) -> DataFrame:
     window, fin = _default_window(_tables(spark, root))
-    return grp.pair_summary(window, fin).select(*history.PAIR, "group_discount_share")
+    return grp.pair_summary(history.receipt_groups(window), fin).select(*history.PAIR, "group_discount_share")
 
 
 def group_min_discount(spark: SparkSession, root: str) -> DataFrame:
     window, fin = _default_window(_tables(spark, root))
-    return grp.pair_summary(window, fin).select(*history.PAIR, "group_minimum_discount")
+    return grp.pair_summary(history.receipt_groups(window), fin).select(*history.PAIR, "group_minimum_discount")
 
 
 def group_average_discount(spark: SparkSession, root: str) -> DataFrame:
     window, fin = _default_window(_tables(spark, root))
-    return grp.pair_summary(window, fin).select(*history.PAIR, "group_average_discount")
+    return grp.pair_summary(history.receipt_groups(window), fin).select(*history.PAIR, "group_average_discount")
 
 
 def groups(spark: SparkSession, root: str) -> DataFrame:
