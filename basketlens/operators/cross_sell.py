@@ -141,8 +141,9 @@ def offer_cross_sell(tables: RetailTables, count_groups: int = 5, max_churn_inde
     kept = rank_candidates(candidates, count_groups, rank_by)
     rows = cross_sell_discount(kept.join(best.drop("k"), PAIR), allow_margin_share).where(F.col("funded"))
     if share_scope == "global":
-        passes = sku_share(parts, max_sku_share).select("passes")
-        rows = rows.crossJoin(F.broadcast(passes)).where(F.col("passes"))
+        # One aggregate row decides whether any offer survives the chain-wide share test.
+        if not sku_share(parts, max_sku_share).first()["passes"]:
+            rows = rows.where(F.lit(False))
     elif share_scope == "pair":
         ok = parts.where(F.col("m_id") * 100 < F.lit(float(max_sku_share)) * F.col("t")).select(*PAIR)
         rows = rows.join(ok, PAIR, "left_semi")

@@ -14,6 +14,10 @@ from functools import cache
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
+# A statement may start with "-- as of: <SELECT ... AS fin>" to measure from
+# another moment than the analysis date (the clamped end of a period).
+_AS_OF = "-- as of:"
+_DEFAULT_AS_OF = "SELECT analysis_formation AS fin FROM analysis_date"
 
 
 @cache
@@ -30,7 +34,15 @@ def statement(name: str) -> str:
     """The complete statement for job ``name``."""
     path = _index()[name]
     body = path.read_text().strip()
-    shared = path.parent / "basis.sql"
-    if shared.exists() and (body.startswith(",") or body.upper().startswith("SELECT")):
-        return f"{shared.read_text().strip()}\n{body}"
+    shared_path = path.parent / "basis.sql"
+    replacement = None
+    if body.startswith(_AS_OF):
+        first, _, body = body.partition("\n")
+        replacement = first[len(_AS_OF):].strip()
+        body = body.strip()
+    if shared_path.exists() and (body.startswith(",") or body.upper().startswith("SELECT")):
+        shared = shared_path.read_text().strip()
+        if replacement:
+            shared = shared.replace(_DEFAULT_AS_OF, replacement)
+        return f"{shared}\n{body}"
     return body
