@@ -21,6 +21,7 @@ from basketlens.operators.basis import priced_lines
 from basketlens.operators.customers import customer_summary
 from basketlens.operators.history import PAIR
 from basketlens.operators.offers import default_groups
+from basketlens.operators.reuse import materialize
 from basketlens.sources.tables import RetailTables
 
 
@@ -119,9 +120,10 @@ def cross_sell_discount(rows: DataFrame, allow_margin_share: float = 30) -> Data
 def cross_sell_parts(tables: RetailTables, max_churn_index: float = 3,
                      max_stability_index: float = 0.5) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Candidate pairs, their best SKUs and the per-(pair, store, SKU) counts."""
-    counts = sku_counts(tables)
+    counts = materialize(sku_counts(tables))
     candidates, at_primary = candidate_groups(tables, max_churn_index, max_stability_index, counts=counts)
-    best = best_skus(at_primary.join(candidates.select(*PAIR), PAIR, "left_semi"), tables.products)
+    candidates = materialize(candidates)
+    best = materialize(best_skus(at_primary.join(candidates.select(*PAIR), PAIR, "left_semi"), tables.products))
     return candidates, best, counts
 
 

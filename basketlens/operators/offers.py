@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.time import whole_days
@@ -80,8 +80,9 @@ def reward_groups(groups: DataFrame, sku_groups: DataFrame, max_churn_ind: float
                   .where(funded)
                   .withColumn("_aff", F.round(F.col("group_affinity_index").cast("decimal(38,18)"), 4)
                               .cast("decimal(10,4)")))
-    best = candidates.groupBy("customer_id").agg(F.max("_aff").alias("_best"))
-    return (candidates.join(best, "customer_id").where(F.col("_aff") == F.col("_best"))
+    # Each customer has at most one row per product group, so this window is small.
+    best = F.max("_aff").over(Window.partitionBy("customer_id"))
+    return (candidates.withColumn("_best", best).where(F.col("_aff") == F.col("_best"))
             .select("customer_id", "group_id", "group_name", F.col("_aff").alias("group_affinity_index"),
                     "offer_discount_depth"))
 

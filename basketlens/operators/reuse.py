@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from basketlens.session import checkpoint_root
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, durable: bool = False) -> DataFrame:
     """Compute ``df`` once for all of its consumers.
 
     Branches that read different columns of one intermediate are planned as
     different subtrees, so Spark cannot share their shuffles and would
-    recompute the whole lineage for each. With a shared checkpoint folder the
-    result is written there (reliable checkpoint: it survives the loss of the
-    executors that computed it, and its partitioning is kept); without one it
-    is persisted to executor memory and disk.
+    recompute the whole lineage for each. By default the result is persisted
+    to executor memory, spilling to local disk; a lost executor's blocks are
+    recomputed from the (short) lineage. ``durable=True`` writes a reliable
+    checkpoint to the shared folder named by ``spark.checkpoint.dir`` instead,
+    cutting the lineage, for long-lived results. Call
+    ``spark.catalog.clearCache()`` after a batch of jobs to release the copies.
     """
-    if checkpoint_root(df.sparkSession):
+    if durable and checkpoint_root(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
