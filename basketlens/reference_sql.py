@@ -18,6 +18,7 @@ _ROOT = Path(__file__).resolve().parent
 # another moment than the analysis date (the clamped end of a period).
 _AS_OF = "-- as of:"
 _DEFAULT_AS_OF = "SELECT analysis_formation AS fin FROM analysis_date"
+_REPLACE = "-- replace:"
 
 
 @cache
@@ -31,18 +32,30 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """The complete statement for job ``name``."""
+    """The complete statement for job ``name``.
+
+    Leading comment lines adjust the shared definitions: ``-- as of: <SELECT>``
+    measures from another moment than the analysis date, and
+    ``-- replace: <text> => <text>`` swaps one fragment of ``basis.sql`` (the
+    analysis window, the margin rule) for a variant of the same job.
+    """
     path = _index()[name]
-    body = path.read_text().strip()
+    lines = path.read_text().strip().splitlines()
+    swaps = []
+    while lines and lines[0].startswith("-- "):
+        head = lines.pop(0)
+        if head.startswith(_AS_OF):
+            swaps.append((_DEFAULT_AS_OF, head[len(_AS_OF):].strip()))
+        elif head.startswith(_REPLACE):
+            old, new = head[len(_REPLACE):].split(" => ", 1)
+            swaps.append((old.strip(), new.strip()))
+    body = "\n".join(lines).strip()
     shared_path = path.parent / "basis.sql"
-    replacement = None
-    if body.startswith(_AS_OF):
-        first, _, body = body.partition("\n")
-        replacement = first[len(_AS_OF):].strip()
-        body = body.strip()
     if shared_path.exists() and (body.startswith(",") or body.upper().startswith("SELECT")):
         shared = shared_path.read_text().strip()
-        if replacement:
-            shared = shared.replace(_DEFAULT_AS_OF, replacement)
+        for old, new in swaps:
+            if old not in shared:
+                raise ValueError(f"{name}: fragment not found in basis.sql: {old}")
+            shared = shared.replace(old, new)
         return f"{shared}\n{body}"
     return body
