@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.time import whole_days
 from basketlens.operators.history import PAIR, group_frequency, named_pairs, receipt_groups
-from basketlens.operators.ordering import previous_instant, running_total
+from basketlens.operators.ordering import DAY, previous_instant, running_total, with_day
 from basketlens.operators.reuse import materialize
 
 GRAINS = ("transaction", "line")
@@ -148,9 +148,11 @@ def customer_visit_counts(facts: DataFrame, grain: str = "transaction") -> DataF
 
     All of the customer's window lines count, NULL groups included.
     """
-    per_receipt = facts.groupBy("customer_id", "transaction_id", "transaction_datetime").agg(
+    rows = with_day(facts.select("customer_id", "transaction_id", "transaction_datetime", "lines"),
+                    ["customer_id"], "transaction_datetime")
+    per_receipt = rows.groupBy("customer_id", DAY, "transaction_id", "transaction_datetime").agg(
         F.sum("lines").alias("lines"))
-    per_instant = per_receipt.groupBy("customer_id", "transaction_datetime").agg(
+    per_instant = per_receipt.groupBy("customer_id", DAY, "transaction_datetime").agg(
         F.sum(_weight(grain)).alias("w"))
     return running_total(per_instant, ["customer_id"], "transaction_datetime", "w", "cum")
 
@@ -159,18 +161,19 @@ def affinity(summary: DataFrame, facts: DataFrame, grain: str = "transaction") -
     """(customer_id, group_id, group_affinity_index) from a pair summary.
 
     The divisor is the customer's visits with first <= time <= last: the
-    running count at ``last`` minus the running count before ``first``.
+    running count at ``last`` minus the running count before ``first``. Both
+    end points are looked up in one join.
     """
     visits = customer_visit_counts(facts, grain)
-    at_first = visits.select("customer_id", F.col("transaction_datetime").alias("first_group_purchase_date"),
-                             (F.col("cum") - F.col("w")).alias("_before_first"))
-    at_last = visits.select("customer_id", F.col("transaction_datetime").alias("last_group_purchase_date"),
-                            F.col("cum").alias("_through_last"))
-    return (summary.select(*PAIR, "first_group_purchase_date", "last_group_purchase_date", "group_purchase")
-            .join(at_first, ["customer_id", "first_group_purchase_date"])
-            .join(at_last, ["customer_id", "last_group_purchase_date"])
-            .select(*PAIR, (F.col("group_purchase").cast("double")
-                            / (F.col("_through_last") - F.col("_before_first")).cast("double"))
+    ends = summary.select(*PAIR, "group_purchase", F.explode(F.array(
+        F.struct(F.col("first_group_purchase_date").alias("transaction_datetime"), F.lit(True).alias("is_first")),
+        F.struct(F.col("last_group_purchase_date").alias("transaction_datetime"), F.lit(False).alias("is_first")),
+    )).alias("_end")).select(*PAIR, "group_purchase", "_end.*")
+    looked_up = ends.join(visits, ["customer_id", "transaction_datetime"])
+    divisor = (F.max(F.when(~F.col("is_first"), F.col("cum")))
+               - F.max(F.when(F.col("is_first"), F.col("cum") - F.col("w"))))
+    return (looked_up.groupBy(*PAIR, "group_purchase").agg(divisor.alias("_visits"))
+            .select(*PAIR, (F.col("group_purchase").cast("double") / F.col("_visits").cast("double"))
                     .alias("group_affinity_index")))
 
 
@@ -182,8 +185,9 @@ def stability(summary: DataFrame, facts: DataFrame, grain: str = "transaction")
     histogram per pair (bounded by the number of distinct day counts), then
     joined to the pair's n and S.
     """
-    instants = (named_pairs(facts).withColumn("_k", _weight(grain))
-                .groupBy(*PAIR, "transaction_datetime").agg(F.sum("_k").alias("_k")))
+    rows = with_day(named_pairs(facts).select(*PAIR, "transaction_datetime", _weight(grain).alias("_k")),
+                    PAIR, "transaction_datetime")
+    instants = rows.groupBy(*PAIR, DAY, "transaction_datetime").agg(F.sum("_k").alias("_k"))
     with_prev = previous_instant(instants, PAIR, "transaction_datetime", "_prev")
     gaps = with_prev.select(
         *PAIR,

@@ -17,47 +17,61 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.time import day_bucket
+from basketlens.operators.reuse import materialize
 
-_DAY = "_day"
+DAY = "_day"
+
+
+def with_day(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """Add the calendar day of ``ts`` and hash-partition by (keys, day).
+
+    Every later step of the two-level helpers groups or windows by a superset
+    of (keys, day), so this is the only shuffle of the full-size rows.
+    """
+    return df.withColumn(DAY, day_bucket(F.col(ts))).repartition(*keys, DAY)
 
 
 def running_total(df: DataFrame, keys: Sequence[str], ts: str, weight: str, out: str) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over the key's rows with ``ts`` <= this row's.
 
-    ``df`` must hold at most one row per (keys, ts).
+    ``df`` must hold at most one row per (keys, ts) and a ``DAY`` column (see
+    ``with_day``); it is added when missing.
     """
     keys = list(keys)
-    with_day = df.withColumn(_DAY, day_bucket(F.col(ts)))
-    per_day = (with_day.groupBy(*keys, _DAY).agg(F.sum(weight).alias("_day_total"))
+    if DAY not in df.columns:
+        df = with_day(df, keys, ts)
+    per_day = (df.groupBy(*keys, DAY).agg(F.sum(weight).alias("_day_total"))
                .withColumn("_before_day", F.coalesce(
-                   F.sum("_day_total").over(Window.partitionBy(*keys).orderBy(_DAY)
+                   F.sum("_day_total").over(Window.partitionBy(*keys).orderBy(DAY)
                                             .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
                .drop("_day_total"))
-    within = with_day.withColumn(
-        "_within", F.sum(weight).over(Window.partitionBy(*keys, _DAY).orderBy(ts)
+    within = df.withColumn(
+        "_within", F.sum(weight).over(Window.partitionBy(*keys, DAY).orderBy(ts)
                                       .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (within.join(per_day, [*keys, _DAY])
+    return (within.join(per_day, [*keys, DAY])
             .withColumn(out, F.col("_before_day") + F.col("_within"))
-            .drop(_DAY, "_before_day", "_within"))
+            .drop(DAY, "_before_day", "_within"))
 
 
 def previous_instant(df: DataFrame, keys: Sequence[str], ts: str, out: str) -> DataFrame:
     """Add ``out`` = the key's largest ``ts`` below this row's (NULL for the first).
 
-    ``df`` must hold at most one row per (keys, ts).
+    ``df`` must hold at most one row per (keys, ts) and a ``DAY`` column (see
+    ``with_day``); it is added when missing.
     """
     keys = list(keys)
-    with_day = df.withColumn(_DAY, day_bucket(F.col(ts)))
-    per_day = (with_day.groupBy(*keys, _DAY).agg(F.max(ts).alias("_day_last"))
+    if DAY not in df.columns:
+        df = with_day(df, keys, ts)
+    per_day = (df.groupBy(*keys, DAY).agg(F.max(ts).alias("_day_last"))
                .withColumn("_prev_day_last",
-                           F.lag("_day_last").over(Window.partitionBy(*keys).orderBy(_DAY)))
+                           F.lag("_day_last").over(Window.partitionBy(*keys).orderBy(DAY)))
                .drop("_day_last"))
-    within = with_day.withColumn(
-        "_prev_in_day", F.lag(ts).over(Window.partitionBy(*keys, _DAY).orderBy(ts)))
-    return (within.join(per_day, [*keys, _DAY])
+    within = df.withColumn(
+        "_prev_in_day", F.lag(ts).over(Window.partitionBy(*keys, DAY).orderBy(ts)))
+    return (within.join(per_day, [*keys, DAY])
             .withColumn(out, F.coalesce(F.col("_prev_in_day"), F.col("_prev_day_last")))
-            .drop(_DAY, "_prev_in_day", "_prev_day_last"))
+            .drop(DAY, "_prev_in_day", "_prev_day_last"))
 
 
 def exact_rank(df: DataFrame, order: Sequence[Column], out: str, partitions: int | None = None,
@@ -72,9 +86,11 @@ def exact_rank(df: DataFrame, order: Sequence[Column], out: str, partitions: int
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
+    # Materialised so the partition sizes and the numbering read the same
+    # sorted rows (and the sort runs once).
+    ordered = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                          .withColumn("_part", F.spark_partition_id())
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -99,8 +115,8 @@ def consecutive_ids(df: DataFrame, start: Column | int, out: str) -> DataFrame:
     Uses per-partition counts and offsets, like ``RDD.zipWithIndex``, without
     moving rows between tasks.
     """
-    tagged = (df.withColumn("_part", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = materialize(df.withColumn("_part", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
