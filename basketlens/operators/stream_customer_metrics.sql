@@ -1,0 +1,3 @@
+SELECT customer_id, count(*) AS visits, CAST(sum(transaction_summ) AS DECIMAL(30,10)) AS total_summ,
+       min(transaction_datetime) AS first_visit, max(transaction_datetime) AS last_visit
+FROM owned_receipts GROUP BY customer_id
