@@ -143,17 +143,18 @@ def target_transaction_count(tables: RetailTables, start: dt.datetime = dt.datet
 def offer_visit_frequency(tables: RetailTables, start: dt.datetime = dt.datetime(2024, 7, 1),
                           end: dt.datetime = dt.datetime(2024, 7, 31), tr_num: int = 1,
                           max_churn_ind: float = 3, max_disc_share: float = 70,
-                          allow_share: float = 30) -> DataFrame:
+                          allow_share: float = 30, average_check_offers: DataFrame | None = None) -> DataFrame:
     """Offers to raise visit frequency: a visit target for the campaign and a group discount.
 
     Groups are chosen as for the average-check offer with its default window;
-    the campaign dates do not affect the choice.
+    the campaign dates do not affect the choice. Pass that offer's result as
+    ``average_check_offers`` when it is already computed with the same limits.
     """
     if start > end:
         raise ValueError(f"campaign start {start} is after its end {end}")
     targets = target_transaction_count(tables, start, end, tr_num)
-    offers = offer_average_check(tables, max_churn_ind=max_churn_ind, max_disc_share=max_disc_share,
-                                 allow_share=allow_share)
+    offers = average_check_offers if average_check_offers is not None else offer_average_check(
+        tables, max_churn_ind=max_churn_ind, max_disc_share=max_disc_share, allow_share=allow_share)
     return (offers.join(targets, "customer_id")
             .select("customer_id",
                     F.lit(start).cast("timestamp_ntz").alias("start_date"),

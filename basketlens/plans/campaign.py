@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators import basis, cross_sell, history, offers, windows
+from basketlens.operators.reuse import materialize
 from basketlens.sources import store
 from basketlens.sources.tables import RetailTables
 
@@ -32,8 +33,10 @@ def _conform(df: DataFrame, offer_type: str) -> DataFrame:
 
 def personal_offers(tables: RetailTables) -> DataFrame:
     """All three kinds of offers, default parameters, in one table with an ``offer_type`` column."""
-    return (_conform(offers.offer_average_check(tables), "average_check")
-            .unionByName(_conform(offers.offer_visit_frequency(tables), "visit_frequency"))
+    average_check = materialize(offers.offer_average_check(tables))
+    visits = offers.offer_visit_frequency(tables, average_check_offers=average_check)
+    return (_conform(average_check, "average_check")
+            .unionByName(_conform(visits, "visit_frequency"))
             .unionByName(_conform(cross_sell.offer_cross_sell(tables), "cross_sell")))
 
 
