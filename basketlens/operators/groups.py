@@ -13,7 +13,8 @@ For every (customer, group) pair in an analysis window:
   paid on discounted lines.
 
 ``grain="transaction"`` counts receipts (a basket with three lines of a group is
-one purchase); ``grain="line"`` counts receipt lines as the original figures do.
+one purchase); ``grain="line"`` counts receipt lines instead, the figures of
+the line-level definition.
 
 No step joins lines to lines. The affinity divisor comes from a running count
 of each customer's visits looked up at the pair's two end points, and

@@ -70,8 +70,8 @@ def reward_groups(groups: DataFrame, sku_groups: DataFrame, max_churn_ind: float
                   max_disc_share: float = 70, allow_share: float = 30) -> DataFrame:
     """Each customer's eligible group(s) of highest rounded affinity whose margin funds the discount.
 
-    The margin test compares money with percentage points, as the original
-    model does; a NULL margin fails it. Ties on the rounded affinity are kept.
+    The margin test compares money with percentage points by design of the
+    offer rule; a NULL margin fails it. Ties on the rounded affinity are kept.
     """
     depth = discount_depth(F.col("group_minimum_discount"))
     funded = F.round(F.col("group_margin") * F.lit(Decimal(str(allow_share))) / 100, 4) > depth

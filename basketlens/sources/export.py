@@ -1,6 +1,6 @@
 """Text exports of the loyalty tables.
 
-Receipts go out in the original database's text format (tab-separated, ``\\N``
+Receipts go out in the chain's database text format (tab-separated, ``\\N``
 for NULL, day-first times); customers as headerless CSV with a chosen
 delimiter. Both are built as one string column with Spark expressions and
 written with the text writer, so a file round-trips through the feed parsers.

@@ -1,4 +1,4 @@
-"""Headerless text files of any loyalty table, in the original database's formats.
+"""Headerless text files of any loyalty table, in the chain's database text formats.
 
 Tab-separated text: ``\\N`` is NULL; backslash, tab, CR and LF inside text are
 written as ``\\\\``, ``\\t``, ``\\r``, ``\\n``; decimals are plain; times are

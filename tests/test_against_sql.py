@@ -3,7 +3,7 @@
 import pytest
 
 import support
-from basketlens import reference_sql
+from basketlens import plain_sql
 from basketlens.plans import jobs
 
 
@@ -12,11 +12,11 @@ def con(small_dir):
     return support.duck(small_dir)
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", plain_sql.names())
 def test_job_matches_statement(spark, small_dir, con, name):
     df = getattr(jobs, name)(spark, small_dir)
     got = [tuple(r) for r in df.collect()]
-    res = con.execute(reference_sql.statement(name))
+    res = con.execute(plain_sql.statement(name))
     expected = res.fetchall()
     assert df.columns == [d[0] for d in res.description]
     assert support.same_rows(got, expected), support.diff(got, expected)
