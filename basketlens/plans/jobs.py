@@ -403,16 +403,22 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, root)
 
 
+def _import(spark: SparkSession, parsed: DataFrame, job: str) -> DataFrame:
+    """Commit the quarantined records of a parse and return the accepted ones."""
+    store.publish(feeds.rejected(parsed), f"{_run_folder(spark, job)}/_quarantine")
+    return feeds.accepted(parsed)
+
+
 def import_receipts_tsv(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.accepted(feeds.parse_receipt_files(_feed(spark, root)))
+    return _import(spark, feeds.parse_receipt_files(_feed(spark, root)), "import_receipts_tsv")
 
 
 def import_lines_tsv(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.accepted(feeds.parse_line_files(_feed(spark, root)))
+    return _import(spark, feeds.parse_line_files(_feed(spark, root)), "import_lines_tsv")
 
 
 def import_customers_csv(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.accepted(feeds.parse_customer_files(_feed(spark, root)))
+    return _import(spark, feeds.parse_customer_files(_feed(spark, root)), "import_customers_csv")
 
 
 def export_receipts_tsv(spark: SparkSession, root: str) -> DataFrame:

@@ -148,3 +148,21 @@ def test_missing_price_drops_and_repeated_price_doubles(spark):
     sales = basis.sales_lines(t)
     assert sales.count() == 2 and sales.where("sku_id = 20").count() == 0
     assert basis.customer_lines(t).count() == 2
+
+
+def test_approximate_cutoffs_within_one_percent_of_ranks(spark, small_dir):
+    from basketlens.operators import segments
+    from basketlens.sources.tables import read_tables
+
+    summary = customers.customer_summary(read_tables(spark, small_dir))
+    cut = segments.approx_segment_cutoffs(summary).collect()[0]
+    checks = sorted((r["customer_average_check"] for r in summary.collect()), reverse=True)
+    freqs = sorted(r["customer_frequency"] for r in summary.collect())
+    n = len(checks)
+    import math
+    for q, value, ordered in [(0.10, cut["check_high_cut"], checks), (0.35, cut["check_medium_cut"], checks),
+                              (0.10, cut["frequency_often_cut"], freqs),
+                              (0.35, cut["frequency_occasionally_cut"], freqs)]:
+        r, slack = math.ceil(q * n), math.ceil(0.01 * n)
+        lo, hi = ordered[max(1, r - slack) - 1], ordered[min(n, r + slack) - 1]
+        assert min(lo, hi) <= value <= max(lo, hi)
