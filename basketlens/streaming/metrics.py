@@ -4,11 +4,12 @@ A streaming aggregation keyed by transaction_id keeps, in the checkpointed
 state store, each receipt's row count and the min, max and non-NULL count of
 every column, which is enough to tell an exact repeat (counted once) from an
 id stored with conflicting values (left out), even when the conflicting row
-arrives much later. Each micro-batch's changed receipts are appended to a
-per-receipt table tagged with the batch id, and the per-customer metrics are
-recomputed from it and committed as a new version. Rerunning a batch after a
-restart appends identical rows under the same batch id, which the "latest
-batch wins" read collapses, so nothing is counted twice.
+arrives much later. Each micro-batch's changed receipts are appended, tagged
+with the batch id and with every customer whose card they name, to a table
+partitioned by customer bucket; only the touched buckets are recomputed and
+committed as a new version. Rerunning a batch after a restart appends
+identical rows under the same batch id, which the "latest batch wins" read
+collapses, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -48,24 +49,58 @@ def customer_metrics(receipts: DataFrame, owners: DataFrame) -> DataFrame:
                  F.max("transaction_datetime").alias("last_visit")))
 
 
-def latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Each receipt's newest state row across the appended batches."""
-    rows = spark.read.parquet(f"{state_dir.rstrip('/')}/receipts")
-    cols = [c for c in rows.columns if c not in ("transaction_id", "batch_id")]
-    return (rows.groupBy("transaction_id")
-            .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_s")).select("transaction_id", "_s.*"))
+def _bucket(customer: str = "customer_id", buckets: int = 64):
+    return F.pmod(F.xxhash64(F.col(customer)), F.lit(buckets)).cast("int")
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each (receipt, customer) state row of the newest batch; a replayed batch's copies collapse."""
+    cols = [c for c in rows.columns if c not in ("transaction_id", "customer_id", "batch_id", "bucket")]
+    return (rows.groupBy("transaction_id", "customer_id")
+            .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_s"))
+            .select("transaction_id", "customer_id", "_s.*"))
 
 
 def start_customer_metrics(receipts_stream: DataFrame, owners: DataFrame, state_dir: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Start the stream; ``owners`` is the static (customer_card_id, customer_id) of kept cards."""
+                           available_now: bool = True, buckets: int = 64) -> StreamingQuery:
+    """Start the stream; ``owners`` is the static (customer_card_id, customer_id) of kept cards.
+
+    Each micro-batch appends the changed receipt states, tagged with every
+    customer whose card they name, to a table partitioned by customer bucket,
+    and recomputes only the buckets it touched; each bucket's metrics are a
+    versioned dataset, so a batch costs its buckets, not the whole history.
+    """
     base = state_dir.rstrip("/")
+    owner_of = owners.select("customer_card_id", "customer_id")
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        changed.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{base}/receipts")
-        metrics = customer_metrics(consistent_receipts(latest_state(spark, base)), owners)
-        store.publish(metrics, f"{base}/metrics")
+        named = changed.select("transaction_id", F.explode(F.array_distinct(F.array(
+            "lo_customer_card_id", "hi_customer_card_id"))).alias("customer_card_id")).where(
+            F.col("customer_card_id").isNotNull())
+        tagged = (changed.join(named.join(owner_of, "customer_card_id").select("transaction_id", "customer_id")
+                               .distinct(), "transaction_id")
+                  .withColumn("bucket", _bucket(buckets=buckets)).withColumn("batch_id", F.lit(batch_id)))
+        tagged.write.mode("append").partitionBy("bucket").parquet(f"{base}/receipts")
+        # At most ``buckets`` small rows reach the driver.
+        touched = sorted(r[0] for r in tagged.select("bucket").distinct().collect())
+        if not touched:
+            return
+        state = spark.read.parquet(f"{base}/receipts").where(F.col("bucket").isin(touched))
+        latest = consistent_receipts_of(_latest(state))
+        per_customer = (latest.groupBy("customer_id")
+                        .agg(F.count(F.lit(1)).alias("visits"), F.sum("transaction_summ").alias("total_summ"),
+                             F.min("transaction_datetime").alias("first_visit"),
+                             F.max("transaction_datetime").alias("last_visit"))
+                        .withColumn("bucket", _bucket(buckets=buckets)))
+        # One committed version per batch holding the recomputed buckets. A
+        # marker row per touched bucket (NULL customer) makes even a bucket left
+        # without customers replace its older copy.
+        markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in per_customer.schema.fields if f.name != "bucket"],
+            "bucket")
+        per_customer.unionByName(markers).write.partitionBy("bucket").parquet(
+            store.version_path(f"{base}/metrics", _next_version(spark, f"{base}/metrics")))
 
     writer = (receipt_state(receipts_stream).writeStream.outputMode("update")
               .foreachBatch(each_batch).option("checkpointLocation", f"{base}/_checkpoint"))
@@ -73,5 +108,31 @@ def start_customer_metrics(receipts_stream: DataFrame, owners: DataFrame, state_
     return writer.start()
 
 
+def consistent_receipts_of(state: DataFrame) -> DataFrame:
+    """Kept receipts with their customer, from (receipt, customer) state rows."""
+    return consistent_receipts(state.withColumnRenamed("customer_id", "_customer")).join(
+        state.select("transaction_id", F.col("customer_id").alias("_customer")).distinct(), "transaction_id"
+    ).withColumnRenamed("_customer", "customer_id")
+
+
+def _next_version(spark: SparkSession, folder: str) -> int:
+    existing = store._all_versions(spark, folder)
+    return (existing[-1] + 1) if existing else 1
+
+
 def current_metrics(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    return store.read_current(spark, f"{state_dir.rstrip('/')}/metrics")
+    """Each customer bucket's metrics from the newest committed batch that recomputed it."""
+    folder = f"{state_dir.rstrip('/')}/metrics"
+    fs, _, jvm = store._fs(spark, folder)
+    newest: dict[str, str] = {}
+    for version in store.committed_versions(spark, folder):
+        vpath = store.version_path(folder, version)
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(vpath)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                newest[name] = status.getPath().toString()
+    if not newest:
+        return None
+    schema = "customer_id bigint, visits bigint, total_summ decimal(30,10), first_visit timestamp_ntz, " \
+             "last_visit timestamp_ntz"
+    return spark.read.schema(schema).parquet(*newest.values()).where(F.col("customer_id").isNotNull())
