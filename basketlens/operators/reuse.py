@@ -14,12 +14,13 @@ def materialize(df: DataFrame, durable: bool = False) -> DataFrame:
     Branches that read different columns of one intermediate are planned as
     different subtrees, so Spark cannot share their shuffles and would
     recompute the whole lineage for each. By default the result is persisted
-    to executor memory, spilling to local disk; a lost executor's blocks are
-    recomputed from the (short) lineage. ``durable=True`` writes a reliable
+    to executor-local disk (not the heap, so many jobs in one session do not
+    pile up cached blocks in memory); a lost executor's blocks are recomputed
+    from the (short) lineage. ``durable=True`` writes a reliable
     checkpoint to the shared folder named by ``spark.checkpoint.dir`` instead,
     cutting the lineage, for long-lived results. Call
     ``spark.catalog.clearCache()`` after a batch of jobs to release the copies.
     """
     if durable and checkpoint_root(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return df.persist(StorageLevel.DISK_ONLY)

@@ -10,6 +10,7 @@ new version. Readers always see the campaign of the last finished batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,7 +42,15 @@ def start_offer_refresh(tables: RetailTables, stream: DataFrame, state_dir: str,
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{base}/records")
         # A rerun batch appends the same rows again; identical rows are one record.
         records = spark.read.parquet(f"{base}/records").drop("batch_id").distinct()
-        store.publish(personal_offers(_current_tables(tables, records)), f"{base}/offers")
+        current = _current_tables(tables, records)
+        # The merged inputs are computed once per batch and released after the commit.
+        receipts = current.receipts.persist(StorageLevel.DISK_ONLY)
+        lines = current.receipt_lines.persist(StorageLevel.DISK_ONLY)
+        try:
+            store.publish(personal_offers(current.replace(receipts=receipts, receipt_lines=lines)), f"{base}/offers")
+        finally:
+            receipts.unpersist()
+            lines.unpersist()
 
     writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{base}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
