@@ -47,19 +47,20 @@ def write_campaign(campaign: DataFrame, folder: str) -> int:
 
 def snapshot_window(tables: RetailTables, folder: str | None = None, kind: str = "period",
                     start: dt.datetime | None = dt.datetime(1980, 1, 1),
-                    end: dt.datetime | None = dt.datetime(2050, 1, 1), n: int = 10_000_000) -> DataFrame:
+                    end: dt.datetime | None = dt.datetime(2050, 1, 1), n: int | None = None) -> DataFrame:
     """Store a window's sales lines and periods for later jobs; returns the periods.
 
     With ``folder``, the lines go to ``<folder>/lines`` and the periods to
     ``<folder>/periods``, each as a new committed version; a failed run
     leaves the previous snapshot readable. The periods are computed from
-    the stored lines, so both describe the same rows.
+    the stored lines, so both describe the same rows. ``kind="count"`` takes each
+    customer's newest ``n`` receipts, all of them by default.
     """
     lines = basis.sales_lines(tables)
     if kind == "period":
         window = windows.lines_in_period(lines, start, end)
     elif kind == "count":
-        window = windows.lines_last_n(lines, n)
+        window = lines if n is None else windows.lines_last_n(lines, n)
     else:
         raise ValueError(f"unknown window kind {kind!r}")
     if folder is None:

@@ -8,11 +8,11 @@ parameters; the operator modules hold the parameterised forms.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import uuid
 
 from basketlens.operators import basis, cross_sell, customers as cust, groups as grp, history, offers, quality, \
     segments, windows
@@ -20,7 +20,7 @@ from basketlens.operators.groups import MarginLastN
 from basketlens.plans import campaign, loading, merge
 from basketlens.session import checkpoint_root
 from basketlens.sources import export, feeds, store
-from basketlens.sources.tables import SCHEMAS, RetailTables, read_feed, read_tables, table_path
+from basketlens.sources.tables import FEED_SCHEMA, SCHEMAS, RetailTables, read_feed, read_tables, table_path
 from basketlens.streaming import ingest, metrics
 from basketlens.streaming import offers as stream_offers
 
@@ -34,12 +34,17 @@ def _default_window(t: RetailTables) -> tuple[DataFrame, dt.datetime]:
     return windows.lines_in_period(basis.sales_lines(t), None, fin), fin
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the session's shared checkpoint folder."""
-    root = checkpoint_root(spark)
+def _job_folder(spark: SparkSession, job: str, tables: str) -> str:
+    """The folder where ``job`` keeps its results and state for the tables in the folder ``tables``.
+
+    It is the same on every run in the cluster's shared checkpoint folder, so a
+    rerun replaces the previous result, skips files already applied and resumes
+    streams where they stopped.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     if not root:
         raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    return f"{root.rstrip('/')}/basketlens/{job}/{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/basketlens/{job}/{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def _register(df: DataFrame, name: str) -> DataFrame:
@@ -360,7 +365,7 @@ def validate_references(spark: SparkSession, root: str) -> DataFrame:
 def validate_all(spark: SparkSession, root: str) -> DataFrame:
     """The data-quality report, also committed as a table under the session's checkpoint folder."""
     report = quality.validate_all(_tables(spark, root))
-    folder = _run_folder(spark, "validate_all")
+    folder = _job_folder(spark, "validate_all", root)
     store.publish(report, folder)
     return store.read_current(spark, folder)
 
@@ -380,7 +385,7 @@ def duplicate_prices(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated receipts, committed with a quarantine of conflicting ids' rows."""
     receipts = _tables(spark, root).receipts
-    folder = _run_folder(spark, "dedupe_receipts")
+    folder = _job_folder(spark, "dedupe_receipts", root)
     store.publish(quality.conflicting_receipts(receipts), f"{folder}/_quarantine")
     store.publish(quality.dedupe_receipts(receipts), folder)
     return store.read_current(spark, folder)
@@ -394,7 +399,7 @@ def load_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_load(spark: SparkSession, root: str) -> DataFrame:
-    return loading.clean_load(spark, root, out=_run_folder(spark, "clean_load"))
+    return loading.clean_load(spark, root, out=_job_folder(spark, "clean_load", root))
 
 
 # Feeds, exports and merges ------------------------------------------------------
@@ -405,7 +410,7 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
 
 def _import(spark: SparkSession, parsed: DataFrame, job: str) -> DataFrame:
     """Commit the quarantined records of a parse and return the accepted ones."""
-    store.publish(feeds.rejected(parsed), f"{_run_folder(spark, job)}/_quarantine")
+    store.publish(feeds.rejected(parsed), f"{_job_folder(spark, job, root)}/_quarantine")
     return feeds.accepted(parsed)
 
 
@@ -423,14 +428,14 @@ def import_customers_csv(spark: SparkSession, root: str) -> DataFrame:
 
 def export_receipts_tsv(spark: SparkSession, root: str) -> DataFrame:
     """Receipts written as text in the database format; returns the lines as written."""
-    folder = _run_folder(spark, "export_receipts_tsv")
+    folder = _job_folder(spark, "export_receipts_tsv", root)
     export.write_text(export.receipts_tsv_lines(_tables(spark, root).receipts), folder)
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
 
 def export_customers_csv(spark: SparkSession, root: str) -> DataFrame:
     """Customers written as ';'-separated CSV; returns the records as written."""
-    folder = _run_folder(spark, "export_customers_csv")
+    folder = _job_folder(spark, "export_customers_csv", root)
     records = export.customers_csv_records(_tables(spark, root).personal_info)
     export.write_text(records, folder)
     return records
@@ -440,7 +445,7 @@ def upsert_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Receipts merged with the feed, committed as one new version."""
     t = _tables(spark, root)
     feed = _feed(spark, root)
-    folder = _run_folder(spark, "upsert_receipts")
+    folder = _job_folder(spark, "upsert_receipts", root)
     merge.write_merge(merge.upsert_receipts(t.receipts, feed), feeds.parse_receipt_files(feed), folder)
     return store.read_current(spark, folder)
 
@@ -449,7 +454,7 @@ def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customers merged with the feed, committed as one new version."""
     t = _tables(spark, root)
     feed = _feed(spark, root)
-    folder = _run_folder(spark, "upsert_customers")
+    folder = _job_folder(spark, "upsert_customers", root)
     merge.write_merge(merge.upsert_customers(t.personal_info, feed), feeds.parse_customer_files(feed), folder)
     return store.read_current(spark, folder)
 
@@ -457,7 +462,7 @@ def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
 def append_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines with the received line files applied once; a second run adds nothing."""
     t = _tables(spark, root)
-    folder = _run_folder(spark, "append_receipt_lines")
+    folder = _job_folder(spark, "append_receipt_lines", root)
     merge.apply_line_files(t.receipt_lines, _feed(spark, root), folder)
     return store.read_current(spark, folder).select(*t.receipt_lines.columns)
 
@@ -466,28 +471,27 @@ def append_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def personal_offers_all(spark: SparkSession, root: str) -> DataFrame:
     """All offers of a campaign, committed as one dataset version."""
-    folder = _run_folder(spark, "personal_offers_all")
+    folder = _job_folder(spark, "personal_offers_all", root)
     campaign.write_campaign(campaign.personal_offers(_tables(spark, root)), folder)
     return store.read_current(spark, folder)
 
 
 def snapshot_window(spark: SparkSession, root: str) -> DataFrame:
-    return campaign.snapshot_window(_tables(spark, root), folder=_run_folder(spark, "snapshot_window"))
+    return campaign.snapshot_window(_tables(spark, root), folder=_job_folder(spark, "snapshot_window", root))
 
 
 # Streams ----------------------------------------------------------------------
 
 def stream_receipt_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return ingest.run_receipt_ingest(spark, t.receipts, root, _run_folder(spark, "stream_receipt_ingest"),
-                                     file_glob="feed_lines.parquet")
+    feed = ingest.table_stream(spark, root, "feed_lines", FEED_SCHEMA)
+    return ingest.run_receipt_ingest(spark, t.receipts, feed, _job_folder(spark, "stream_receipt_ingest", root))
 
 
 def stream_customer_metrics(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    state = _run_folder(spark, "stream_customer_metrics")
-    stream = (spark.readStream.schema(SCHEMAS["receipts"]).option("pathGlobFilter", "receipts.parquet")
-              .parquet(root))
+    state = _job_folder(spark, "stream_customer_metrics", root)
+    stream = ingest.table_stream(spark, root, "receipts", SCHEMAS["receipts"])
     query = metrics.start_customer_metrics(stream, basis.card_owners(t), state)
     query.awaitTermination()
     return metrics.current_metrics(spark, state)
@@ -495,7 +499,7 @@ def stream_customer_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_offer_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    state = _run_folder(spark, "stream_offer_refresh")
-    query = stream_offers.start_offer_refresh(t, ingest.feed_stream(spark, root, "feed_lines.parquet"), state)
+    state = _job_folder(spark, "stream_offer_refresh", root)
+    query = stream_offers.start_offer_refresh(t, ingest.table_stream(spark, root, "feed_lines", FEED_SCHEMA), state)
     query.awaitTermination()
     return stream_offers.current_offers(spark, state)

@@ -12,6 +12,7 @@ Each batch writes only its own rows, never the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +24,14 @@ RECORDS = "records"
 CHECKPOINT = "_checkpoint"
 
 
+def table_stream(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """A stream of the rows of ``<root>/<table>.parquet``, be it one file or a folder of files.
+
+    The path is given as a pattern that only it matches: a plain path must be a folder.
+    """
+    return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{table}.parque[t]")
+
+
 def feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
     """A stream of feed rows from the parquet files in ``folder`` (optionally only those matching a glob)."""
@@ -78,12 +87,12 @@ def current_receipts(receipts: DataFrame, state_dir: str) -> DataFrame:
 
 
 def quarantined_records(spark: SparkSession, state_dir: str) -> DataFrame:
-    return feeds.rejected(ingested_records(spark, state_dir))
+    return feeds.rejected(ingested_records(spark, state_dir).where(F.col("line") != ""))
 
 
-def run_receipt_ingest(spark: SparkSession, receipts: DataFrame, feed_folder: str, state_dir: str,
+def run_receipt_ingest(spark: SparkSession, receipts: DataFrame, feed: str | DataFrame, state_dir: str,
                        file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Process every feed file available now, then return the merged receipts table."""
-    query = start_receipt_ingest(feed_stream(spark, feed_folder, file_glob, files_per_batch), state_dir)
-    query.awaitTermination()
+    """Process all that is available now of ``feed``, a stream or a folder, then return the merged receipts table."""
+    stream = feed_stream(spark, feed, file_glob, files_per_batch) if isinstance(feed, str) else feed
+    start_receipt_ingest(stream, state_dir).awaitTermination()
     return current_receipts(receipts, state_dir)

@@ -34,8 +34,7 @@ def start_offer_refresh(tables: RetailTables, stream: DataFrame, state_dir: str,
                         available_now: bool = True) -> StreamingQuery:
     """Start the refresh; each batch appends the raw feed rows and commits a new campaign."""
     base = state_dir.rstrip("/")
-    rows = stream.where((F.col("file_name").startswith("receipts/") | F.col("file_name").startswith("lines/"))
-                        & (F.col("line") != ""))
+    rows = stream.where(F.col("file_name").startswith("receipts/") | F.col("file_name").startswith("lines/"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
