@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import tempfile
+
 from pyspark.sql import DataFrame
 
 from basketlens.session import checkpoint_root
 
 
-def materialize(df: DataFrame, durable: bool = False) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for all of its consumers.
 
     Branches that read different columns of one intermediate are planned as
     different subtrees, so Spark cannot share their shuffles and would
-    recompute the whole lineage for each. By default the result is persisted
-    to executor-local disk (not the heap, so many jobs in one session do not
-    pile up cached blocks in memory); a lost executor's blocks are recomputed
-    from the (short) lineage. ``durable=True`` writes a reliable
-    checkpoint to the shared folder named by ``spark.checkpoint.dir`` instead,
-    cutting the lineage, for long-lived results. Call
-    ``spark.catalog.clearCache()`` after a batch of jobs to release the copies.
+    recompute the whole lineage for each. The result is checkpointed to the
+    shared folder named by ``spark.checkpoint.dir``: lost executors cost
+    nothing, and a later job never sees it, so each job reads its inputs anew.
+    Spark's cleaner removes the files once nothing refers to them
+    (``spark.cleaner.referenceTracking.cleanCheckpoints``). A session without
+    the setting, such as a local run, gets a temporary folder.
     """
-    if durable and checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.DISK_ONLY)
+    if checkpoint_root(df.sparkSession) is None:
+        df.sparkSession.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return df.checkpoint(eager=True)
