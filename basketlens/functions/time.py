@@ -1,4 +1,8 @@
-"""Elapsed-time expressions used by the customer and group metrics."""
+"""Elapsed-time expressions used by the customer and group metrics.
+
+Timestamps are local shop time without a zone; subtracting them keeps the session's
+time zone and its clock changes out of the result.
+"""
 
 from __future__ import annotations
 
@@ -13,12 +17,12 @@ def whole_days(start: Column, end: Column) -> Column:
 
     Unlike ``datediff`` this does not count calendar dates: 50 hours are 2 days.
     """
-    return F.timestamp_diff("DAY", start, end)
+    return (end - start).cast("interval day").cast("bigint")
 
 
 def fractional_days(start: Column, end: Column) -> Column:
     """Elapsed seconds from ``start`` to ``end`` divided by 86,400."""
-    return F.timestamp_diff("SECOND", start, end).cast("double") / F.lit(SECONDS_PER_DAY)
+    return (end - start).cast("interval second").cast("bigint").cast("double") / F.lit(SECONDS_PER_DAY)
 
 
 def day_bucket(ts: Column) -> Column:

@@ -97,8 +97,9 @@ def share_parts(candidates: DataFrame, best: DataFrame, counts: DataFrame, produ
 
 def sku_share(parts: DataFrame, max_sku_share: float = 100) -> DataFrame:
     """One row: sum(k*m) / sum(k*t) over candidate pairs and whether it is below the limit."""
-    share = (F.sum(F.col("k") * F.col("m_name")).cast("double")
-             / F.sum(F.col("k") * F.col("t")).cast("double"))
+    k = F.col("k").cast("decimal(19,0)")  # products of two row counts do not fit a bigint at scale
+    share = (F.sum(k * F.col("m_name").cast("decimal(18,0)")).cast("double")
+             / F.sum(k * F.col("t").cast("decimal(18,0)")).cast("double"))
     return parts.agg(share.alias("sku_share")).select(
         "sku_share", (F.col("sku_share") < F.lit(float(max_sku_share))).alias("passes"))
 

@@ -37,7 +37,7 @@ def visit_summary(visits: DataFrame, analysis_moment: dt.datetime) -> DataFrame:
     its line count for the line-grain figures).
     """
     agg = visits.groupBy("customer_id").agg(
-        F.sum(F.col("transaction_summ") * F.col("w")).alias("_summ"),
+        F.sum(F.col("transaction_summ") * F.col("w").cast("decimal(10,0)")).alias("_summ"),
         F.sum("w").alias("_n"),
         F.min("transaction_datetime").alias("_first"),
         F.max("transaction_datetime").alias("_last"),
@@ -49,7 +49,7 @@ def visit_summary(visits: DataFrame, analysis_moment: dt.datetime) -> DataFrame:
     inactive = fractional_days(F.col("_last"), F.lit(analysis_moment).cast("timestamp_ntz"))
     return (agg.select(
         "customer_id",
-        (F.col("_summ") / F.col("_n")).cast("double").alias("customer_average_check"),
+        (F.col("_summ").cast("double") / F.col("_n").cast("double")).alias("customer_average_check"),
         frequency.alias("customer_frequency"),
         inactive.alias("customer_inactive_period"),
         "customer_primary_store",

@@ -91,7 +91,7 @@ def _margin_flag(receipts: DataFrame, facts: DataFrame, fin: dt.datetime, rule:
         return receipts.withColumn("_in_margin", ts >= F.lit(rule.start).cast("timestamp_ntz"))
     if isinstance(rule, MarginLastN):
         kept = chain_newest_receipts(facts, rule.n).withColumn("_in_margin", F.lit(True))
-        return (receipts.join(F.broadcast(kept), "transaction_id", "left")
+        return (receipts.join(kept, "transaction_id", "left")
                 .withColumn("_in_margin", F.coalesce(F.col("_in_margin"), F.lit(False))))
     raise ValueError(f"unknown margin rule {rule!r}")
 

@@ -49,10 +49,13 @@ def target_average_check(facts: DataFrame, avg_coeff: Decimal | str = Decimal("1
 
 def eligible_groups(groups: DataFrame, sku_groups: DataFrame, max_churn_ind: float = 3,
                     max_disc_share: float = 70) -> DataFrame:
-    """Pairs with churn <= limit and 100 x discount share < limit (strict), in a named group."""
+    """Pairs with churn <= limit and 100 x discount share < limit (strict), in a named group.
+
+    The share is rounded to nine decimals first, so that 29 of 50 is not below 58.
+    """
     names = sku_groups.select("group_id", "group_name").dropDuplicates(["group_id"])
     return (groups.where((F.col("group_churn_rate") <= F.lit(float(max_churn_ind)))
-                         & (F.col("group_discount_share") * 100 < F.lit(float(max_disc_share))))
+                         & (F.round(F.col("group_discount_share") * 100, 9) < F.lit(float(max_disc_share))))
             .join(names, "group_id"))
 
 

@@ -18,13 +18,18 @@ def _tsv_field(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(NULL_TOKEN))
 
 
+def local_time_text(c: Column) -> Column:
+    """dd/MM/yyyy HH:mm:ss of a time without a zone, as it is: ``date_format`` would move hours that a clock change skips."""
+    return F.regexp_replace(c.cast("string"), r"^(\d{4})-(\d\d)-(\d\d) (\d\d:\d\d:\d\d).*$", "$3/$2/$1 $4")
+
+
 def receipts_tsv_lines(receipts: DataFrame) -> DataFrame:
     """One line per receipts row: five tab-separated fields, times as dd/MM/yyyy HH:mm:ss."""
     fields = [
         _tsv_field(F.col("transaction_id")),
         _tsv_field(F.col("customer_card_id")),
         _tsv_field(F.col("transaction_summ").cast("decimal(20,10)")),
-        F.coalesce(F.date_format("transaction_datetime", "dd/MM/yyyy HH:mm:ss"), F.lit(NULL_TOKEN)),
+        F.coalesce(local_time_text(F.col("transaction_datetime")), F.lit(NULL_TOKEN)),
         _tsv_field(F.col("transaction_store_id")),
     ]
     return receipts.select(F.concat_ws("\t", *fields).alias("line"))
