@@ -41,15 +41,15 @@ BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def license_spans(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: list[tuple[str, str]] = NOTICES,
-    coverage: float = 0.85, slack: int = 3,
+    coverage: float = 0.8, slack: int = 3,
 ) -> DataFrame:
     """Every place of a license phrase or notice, and each text once without a place.
 
     All word pairs of all texts are joined to the pairs' positions in the
     phrases and notices. A hit votes for its diagonal (position in the text less
     position in the notice). Diagonals at most ``slack`` words apart are merged,
-    as words may have been added or left out. Each place is then verified: at
-    least ``coverage`` of the notice's pairs must stand in it. A phrase counts
+    as words may have been added or left out. Each place is then verified:
+    more than ``coverage`` of the notice's pairs must stand in it. A phrase counts
     only if all of its words stand consecutively. Pairs are compared by 64-bit
     hashes.
 
@@ -81,7 +81,7 @@ def license_spans(
     covered = F.least(F.col("votes") / F.col("n_pairs"), F.lit(1.0))
     return spans.withColumn("covered", covered).where(
         F.col("notice").isNull()
-        | (F.col("covered") >= F.when(F.col("base"), 1.0).otherwise(coverage))
+        | F.when(F.col("base"), F.col("covered") == 1).otherwise(F.col("covered") > coverage)
     ).select("doc", "text_hash", "copies", "n_words", "label", "base", *(F.when(F.col("notice").isNotNull(), F.col(c)).alias(c) for c in ("first_word", "last_word", "covered")))
 
 

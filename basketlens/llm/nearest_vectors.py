@@ -94,7 +94,7 @@ def nearest_vectors(
             ids, full, asks = own["id"].to_numpy(), np.stack(own["v"]), np.stack(queries["v"])
             unit = lambda x: (x := x / np.abs(x).max(1, keepdims=True)) / np.linalg.norm(x, axis=1, keepdims=True)
             full, asks = unit(full), unit(asks)
-            for query, v, met in zip(queries["id"], asks, PrefixForest(full, trees, seed).candidates(asks, int(share * len(own)) + k)):
+            for query, v, met in zip(queries["id"], asks, PrefixForest(full, trees, seed).candidates(asks, max(int(share * len(own)), trees * (k + 1)))):
                 met = met[ids[met] != query]
                 # Summed in one fixed order, so that equal vectors get equal cosines.
                 score = np.einsum("ij,j->i", full[met], v)
