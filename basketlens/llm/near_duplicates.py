@@ -32,6 +32,8 @@ from basketlens.llm.runtime import durable, sized, window_hashes, word_hashes
 # Counters for shingle frequencies, in as many slices for adding them up. They only
 # set the order of shingles: any order gives the same links, a good one fewer candidates.
 COUNTERS, SLICES = 1 << 22, 32
+# Bits of a set's parity map.
+PARITY_BITS = 1024
 FRAGMENT_BITS = 3
 
 
@@ -52,16 +54,15 @@ def near_duplicate_groups(
     """
     bare = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     rank = docs.sparkSession.sparkContext.broadcast(_frequency_classes(bare, shingle_words))
-    sets = durable(bare.mapInArrow(_prefixes(shingle_words, similarity, rank), "id long, n long, fp long, prefix array<long>"))
-    classes = durable(
-        sets.where("id is not null and n > 0").groupBy("fp").agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-    )
-    entries = classes.select("fp", "first_id", "n", F.posexplode("prefix").alias("pos", "shingle"))
-    lists = entries.groupBy("shingle").agg(
-        F.min("fp").alias("lo"), F.max("fp").alias("hi"),
-        *(F.min_by(c, "first_id").alias(f"head_{c}") for c in ("fp", "n", "pos")),
-    )
-    members = durable(entries.join(lists.where("lo < hi").drop("lo", "hi"), "shingle"))
+    sets = durable(bare.mapInArrow(_prefixes(shingle_words, similarity, rank), "id long, n long, fp long, prefix array<long>, parity array<long>"))
+    able = sets.where("id is not null and n > 0")
+    classes = durable(able.groupBy("fp").agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("parity").alias("parity")))
+    # Only these two steps move a row for every shingle, so their rows are narrow.
+    entries = able.select("fp", F.posexplode("prefix").alias("pos", "shingle"))
+    lists = entries.groupBy("shingle").agg(F.min("fp").alias("lo"), F.max("fp").alias("hi")).where("lo < hi").select("shingle")
+    members = durable(entries.join(lists, "shingle").distinct()).join(classes.drop("parity"), "fp")
+    heads_of = members.groupBy("shingle").agg(*(F.min_by(c, "first_id").alias(f"head_{c}") for c in ("fp", "n", "pos")))
+    members = durable(members.join(heads_of, "shingle"))
 
     def enough(n1: str, p1: str, n2: str, p2: str):
         # The most that two sets can share if this is their first common shingle.
@@ -194,7 +195,7 @@ def _prefixes(k: int, similarity: int, rank):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, firsts = [], [], []
+            sizes, prints, firsts, parities = [], [], [], []
             for text in batch["text"].to_pylist():
                 s = _shingles(text, k)
                 n = len(s)
@@ -203,34 +204,42 @@ def _prefixes(k: int, similarity: int, rank):
                 first = np.argpartition(order, most - 1)[:most] if most < n else np.arange(n)
                 sizes.append(n)
                 prints.append(_fingerprint(s))
+                odd = np.bincount(((s >> np.uint64(24)) & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+                parities.append(np.packbits(odd.astype(bool)).view(np.int64))
                 firsts.append(s[first[np.argsort(order[first])]].view(np.int64))
             lengths = np.cumsum([0, *map(len, firsts)])
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(np.array(prints, np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(firsts) if firsts else [], pa.int64()))],
-                names=["id", "n", "fp", "prefix"],
+                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(firsts) if firsts else [], pa.int64())),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * (PARITY_BITS // 64), pa.int32()), pa.array(np.concatenate(parities) if parities else [], pa.int64()))],
+                names=["id", "n", "fp", "prefix", "parity"],
             )
 
     return run
 
 
 def _linked(bare: DataFrame, classes: DataFrame, pairs: DataFrame, k: int, similarity: int) -> DataFrame:
-    """Of the candidate ``pairs`` (``a``, ``b``) those that are similar enough, by overlaps summed over fragments."""
-    wanted = durable(pairs.select("a").union(pairs.select("b")).distinct().join(classes.select("fp", "first_id", "n"), F.col("a") == F.col("fp")).select("fp", "first_id", "n"))
-    texts = bare.join(sized(wanted.select("first_id").distinct()), bare["id"] == F.col("first_id"), "left_semi")
-    pieces = texts.select("text").mapInArrow(_fragments(k), "fp long, fragment int, shingles array<long>").groupBy("fp", "fragment").agg(F.first("shingles").alias("shingles"))
-    pieces = durable(pieces)
+    """Of the candidate ``pairs`` (``a``, ``b``) those that are similar enough, by overlaps summed over fragments.
+
+    Two sets differ at least in as many shingles as their parity maps do in bits.
+    That rules out nearly all pairs that are not similar before any text is read again.
+    """
+    for c in "ab":
+        pairs = pairs.join(classes.select(F.col("fp").alias(c), *(F.col(x).alias(x + c) for x in ("n", "first_id", "parity"))), c)
+    differing = F.expr("aggregate(zip_with(paritya, parityb, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)")
+    pairs = durable(pairs.where(differing * (100 + similarity) <= (100 - similarity) * (F.col("na") + F.col("nb"))).drop("paritya", "parityb"))
+    wanted = durable(pairs.select("first_ida").union(pairs.select("first_idb")).distinct().withColumnRenamed("first_ida", "wanted_id"))
+    texts = bare.join(sized(wanted), bare["id"] == F.col("wanted_id"), "left_semi")
+    pieces = texts.select("text").mapInArrow(_fragments(k), "fp long, fragment int, shingles array<long>")
+    pieces = durable(pieces.groupBy("fp", "fragment").agg(F.first("shingles").alias("shingles")))
     a, b = (pieces.select(F.col("fp").alias(c), "fragment", F.col("shingles").alias(f"s{c}")) for c in "ab")
     shared = (
         pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
         .join(a, ["a", "fragment"]).join(b, ["b", "fragment"])
-        .select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("overlap"))
-        .groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
-    )
-    na, nb = (wanted.select(F.col("fp").alias(c), F.col("n").alias(f"n{c}")) for c in "ab")
-    return durable(
-        shared.join(na, "a").join(nb, "b").where(f"100 * overlap >= {similarity} * (na + nb - overlap)").select("a", "b")
+        .select("a", "b", "na", "nb", F.size(F.array_intersect("sa", "sb")).alias("overlap"))
+        .groupBy("a", "b", "na", "nb").agg(F.sum("overlap").alias("overlap"))
     )
+    return durable(shared.where(f"100 * overlap >= {similarity} * (na + nb - overlap)").select("a", "b"))
 
 
 def _fragments(k: int):
