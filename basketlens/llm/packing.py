@@ -18,7 +18,7 @@ from pyspark.sql import Window as W
 from basketlens.llm.runtime import durable, sized
 
 # Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
 
 # Texts of these signs only are cut into words here, by the tokenizer's own pattern; others by the tokenizer.
 LATIN = re.compile(r"[\t-\r !-~\u00a1-\u024f]*")
