@@ -47,6 +47,10 @@ def _job_folder(spark: SparkSession, job: str, tables: str) -> str:
     return f"{root.rstrip('/')}/basketlens/{job}/{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:16]}"
 
 
+def _new_version(spark: SparkSession, folder: str) -> str:
+    return store.version_path(folder, store.next_version(spark, folder))
+
+
 def _register(df: DataFrame, name: str) -> DataFrame:
     df.createOrReplaceTempView(name)
     return df
@@ -399,7 +403,7 @@ def load_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_load(spark: SparkSession, root: str) -> DataFrame:
-    return loading.clean_load(spark, root, out=_job_folder(spark, "clean_load", root))
+    return loading.clean_load(spark, root, out=_new_version(spark, _job_folder(spark, "clean_load", root)))
 
 
 # Feeds, exports and merges ------------------------------------------------------
@@ -408,34 +412,34 @@ def _feed(spark: SparkSession, root: str) -> DataFrame:
     return read_feed(spark, root)
 
 
-def _import(spark: SparkSession, parsed: DataFrame, job: str) -> DataFrame:
+def _import(spark: SparkSession, parsed: DataFrame, job: str, root: str) -> DataFrame:
     """Commit the quarantined records of a parse and return the accepted ones."""
     store.publish(feeds.rejected(parsed), f"{_job_folder(spark, job, root)}/_quarantine")
     return feeds.accepted(parsed)
 
 
 def import_receipts_tsv(spark: SparkSession, root: str) -> DataFrame:
-    return _import(spark, feeds.parse_receipt_files(_feed(spark, root)), "import_receipts_tsv")
+    return _import(spark, feeds.parse_receipt_files(_feed(spark, root)), "import_receipts_tsv", root)
 
 
 def import_lines_tsv(spark: SparkSession, root: str) -> DataFrame:
-    return _import(spark, feeds.parse_line_files(_feed(spark, root)), "import_lines_tsv")
+    return _import(spark, feeds.parse_line_files(_feed(spark, root)), "import_lines_tsv", root)
 
 
 def import_customers_csv(spark: SparkSession, root: str) -> DataFrame:
-    return _import(spark, feeds.parse_customer_files(_feed(spark, root)), "import_customers_csv")
+    return _import(spark, feeds.parse_customer_files(_feed(spark, root)), "import_customers_csv", root)
 
 
 def export_receipts_tsv(spark: SparkSession, root: str) -> DataFrame:
     """Receipts written as text in the database format; returns the lines as written."""
-    folder = _job_folder(spark, "export_receipts_tsv", root)
+    folder = _new_version(spark, _job_folder(spark, "export_receipts_tsv", root))
     export.write_text(export.receipts_tsv_lines(_tables(spark, root).receipts), folder)
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
 
 def export_customers_csv(spark: SparkSession, root: str) -> DataFrame:
     """Customers written as ';'-separated CSV; returns the records as written."""
-    folder = _job_folder(spark, "export_customers_csv", root)
+    folder = _new_version(spark, _job_folder(spark, "export_customers_csv", root))
     records = export.customers_csv_records(_tables(spark, root).personal_info)
     export.write_text(records, folder)
     return records

@@ -53,5 +53,5 @@ def customers_csv_records(personal_info: DataFrame, delimiter: str = ";") -> Dat
 
 
 def write_text(lines: DataFrame, folder: str) -> None:
-    """Write a one-column string DataFrame as UTF-8 text files, replacing the folder's contents."""
-    lines.write.mode("overwrite").text(folder)
+    """Write a one-column string DataFrame as UTF-8 text files to a new folder."""
+    lines.write.text(folder)

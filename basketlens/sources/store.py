@@ -47,11 +47,14 @@ def version_path(folder: str, version: int) -> str:
     return f"{folder.rstrip('/')}/{_PREFIX}{version:010d}"
 
 
+def next_version(spark: SparkSession, folder: str) -> int:
+    existing = _all_versions(spark, folder)
+    return (existing[-1] + 1) if existing else 1
+
+
 def publish(df: DataFrame, folder: str) -> int:
     """Write ``df`` as the next version of the dataset in ``folder``; returns its number."""
-    spark = df.sparkSession
-    existing = _all_versions(spark, folder)
-    version = (existing[-1] + 1) if existing else 1
+    version = next_version(df.sparkSession, folder)
     df.write.mode("errorifexists").parquet(version_path(folder, version))
     return version
 

@@ -101,7 +101,7 @@ def read_tsv(spark: SparkSession, path: str, table: str | T.StructType) -> DataF
 
 def write_tsv(df: DataFrame, folder: str) -> None:
     """Write a table as headerless tab-separated text, replacing the folder's contents."""
-    tsv_lines(df).write.mode("overwrite").text(folder)
+    tsv_lines(df).write.text(folder)
 
 
 def csv_records(df: DataFrame, delimiter: str = ";") -> DataFrame:
@@ -120,7 +120,7 @@ def csv_records(df: DataFrame, delimiter: str = ";") -> DataFrame:
 
 def write_csv(df: DataFrame, folder: str, delimiter: str = ";") -> None:
     """Write a table as headerless CSV, replacing the folder's contents."""
-    csv_records(df, delimiter).write.mode("overwrite").text(folder)
+    csv_records(df, delimiter).write.text(folder)
 
 
 def read_csv(spark: SparkSession, path: str, table: str | T.StructType, delimiter: str = ";") -> DataFrame:
