@@ -59,7 +59,7 @@ class PrefixForest:
 
 def nearest_vectors(
     vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
-    trees: int = 32, share: float = 0.7, block_rows: int = 20_000, seed: int = 0,
+    trees: int = 32, share: float = 1.2, block_rows: int = 20_000, seed: int = 0,
 ) -> DataFrame:
     """The ``k`` nearest found of all other vectors for each row where ``is_query`` holds.
 
