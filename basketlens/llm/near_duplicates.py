@@ -32,7 +32,7 @@ from basketlens.llm.runtime import durable, sized, window_hashes, word_hashes
 # Counters for shingle frequencies, in as many slices for adding them up. They only
 # set the order of shingles: any order gives the same links, a good one fewer candidates.
 COUNTERS, SLICES = 1 << 22, 32
-# Bits of a set's parity map.
+# Bits of a set's parity map. A set of over twice as many shingles has a finer map too, as this one tells nothing there.
 PARITY_BITS = 1024
 FRAGMENT_BITS = 3
 
@@ -54,13 +54,13 @@ def near_duplicate_groups(
     """
     bare = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     rank = docs.sparkSession.sparkContext.broadcast(_frequency_classes(bare, shingle_words))
-    sets = durable(bare.mapInArrow(_prefixes(shingle_words, similarity, rank), "id long, n long, fp long, prefix array<long>, parity array<long>"))
+    sets = durable(bare.mapInArrow(_prefixes(shingle_words, similarity, rank), "id long, n long, fp long, prefix array<long>, parity array<long>, finer array<long>"))
     able = sets.where("id is not null and n > 0")
-    classes = durable(able.groupBy("fp").agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("parity").alias("parity")))
+    classes = durable(able.groupBy("fp").agg(F.min("id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "parity", "finer"))))
     # Only these two steps move a row for every shingle, so their rows are narrow.
     entries = able.select("fp", F.posexplode("prefix").alias("pos", "shingle"))
     lists = entries.groupBy("shingle").agg(F.min("fp").alias("lo"), F.max("fp").alias("hi")).where("lo < hi").select("shingle")
-    members = durable(entries.join(lists, "shingle").distinct()).join(classes.drop("parity"), "fp")
+    members = durable(entries.join(lists, "shingle").distinct()).join(sized(classes.select("fp", "first_id", "n")), "fp")
     heads_of = members.groupBy("shingle").agg(*(F.min_by(c, "first_id").alias(f"head_{c}") for c in ("fp", "n", "pos")))
     members = durable(members.join(heads_of, "shingle"))
 
@@ -75,7 +75,7 @@ def near_duplicate_groups(
     links = _linked(bare, classes, heads, shingle_words, similarity)
     found = connected_components(links)
 
-    apart = members.join(found.withColumnRenamed("node", "fp"), "fp", "left").select(
+    apart = members.join(sized(found.withColumnRenamed("node", "fp")), "fp", "left").select(
         "shingle", "fp", "n", "pos", F.coalesce("root", "fp").alias("root")
     )
     split = apart.groupBy("shingle").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("shingle")
@@ -147,6 +147,18 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes())
 
 
+def _parity(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """A map of ``bits`` bits, each telling whether an odd number of the shingles falls on it."""
+    odd = np.bincount(((shingles >> np.uint64(24)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """An Arrow column with one list of integers for each array."""
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(arrays) if arrays else [], pa.int64()))
+
+
 def _frequency_classes(bare: DataFrame, k: int) -> np.ndarray:
     """For each counter, how far (as a power of two) its shingles are more frequent than usual."""
 
@@ -195,7 +207,7 @@ def _prefixes(k: int, similarity: int, rank):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, firsts, parities = [], [], [], []
+            sizes, prints, firsts, parities, finer = [], [], [], [], []
             for text in batch["text"].to_pylist():
                 s = _shingles(text, k)
                 n = len(s)
@@ -204,15 +216,16 @@ def _prefixes(k: int, similarity: int, rank):
                 first = np.argpartition(order, most - 1)[:most] if most < n else np.arange(n)
                 sizes.append(n)
                 prints.append(_fingerprint(s))
-                odd = np.bincount(((s >> np.uint64(24)) & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
-                parities.append(np.packbits(odd.astype(bool)).view(np.int64))
+                parities.append(_parity(s, PARITY_BITS))
+                bits = PARITY_BITS
+                while 2 * bits < n:
+                    bits *= 4
+                finer.append(_parity(s, bits) if bits > PARITY_BITS else np.empty(0, np.int64))
                 firsts.append(s[first[np.argsort(order[first])]].view(np.int64))
-            lengths = np.cumsum([0, *map(len, firsts)])
             yield pa.RecordBatch.from_arrays(
                 [batch["id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(np.array(prints, np.uint64).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(firsts) if firsts else [], pa.int64())),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * (PARITY_BITS // 64), pa.int32()), pa.array(np.concatenate(parities) if parities else [], pa.int64()))],
-                names=["id", "n", "fp", "prefix", "parity"],
+                 *map(_lists, (firsts, parities, finer))],
+                names=["id", "n", "fp", "prefix", "parity", "finer"],
             )
 
     return run
@@ -225,13 +238,21 @@ def _linked(bare: DataFrame, classes: DataFrame, pairs: DataFrame, k: int, simil
     That rules out nearly all pairs that are not similar before any text is read again.
     """
     for c in "ab":
-        pairs = pairs.join(classes.select(F.col("fp").alias(c), *(F.col(x).alias(x + c) for x in ("n", "first_id", "parity"))), c)
-    differing = F.expr("aggregate(zip_with(paritya, parityb, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x)")
-    pairs = durable(pairs.where(differing * (100 + similarity) <= (100 - similarity) * (F.col("na") + F.col("nb"))).drop("paritya", "parityb"))
+        pairs = pairs.join(classes.select(F.col("fp").alias(c), *(F.col(x).alias(x + c) for x in ("n", "first_id", "parity", "finer"))), c)
+
+    def may_link(a: str, b: str):
+        return F.expr(
+            f"aggregate(zip_with({a}, {b}, (x, y) -> bit_count(x ^ y)), 0, (t, x) -> t + x) * {100 + similarity} <= {100 - similarity} * (na + nb)"
+        )
+
+    # Finer maps of different sizes can't be compared.
+    pairs = pairs.where(may_link("paritya", "parityb") & (F.expr("size(finera) != size(finerb)") | may_link("finera", "finerb")))
+    pairs = durable(pairs.drop("paritya", "parityb", "finera", "finerb"))
     wanted = durable(pairs.select("first_ida").union(pairs.select("first_idb")).distinct().withColumnRenamed("first_ida", "wanted_id"))
     texts = bare.join(sized(wanted), bare["id"] == F.col("wanted_id"), "left_semi")
     pieces = texts.select("text").mapInArrow(_fragments(k), "fp long, fragment int, shingles array<long>")
-    pieces = durable(pieces.groupBy("fp", "fragment").agg(F.first("shingles").alias("shingles")))
+    # Not stored: both sides of the join below read the same shuffle.
+    pieces = pieces.groupBy("fp", "fragment").agg(F.first("shingles").alias("shingles"))
     a, b = (pieces.select(F.col("fp").alias(c), "fragment", F.col("shingles").alias(f"s{c}")) for c in "ab")
     shared = (
         pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit((1 << FRAGMENT_BITS) - 1))))
@@ -257,10 +278,8 @@ def _fragments(k: int):
                     prints.append(_fingerprint(s))
                     fragments.append(i)
                     pieces.append(piece)
-            lengths = np.cumsum([0, *map(len, pieces)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(prints, np.uint64).view(np.int64)), pa.array(fragments, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(pieces) if pieces else [], pa.int64()))],
+                [pa.array(np.array(prints, np.uint64).view(np.int64)), pa.array(fragments, pa.int32()), _lists(pieces)],
                 names=["fp", "fragment", "shingles"],
             )
 
