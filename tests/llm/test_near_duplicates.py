@@ -60,6 +60,20 @@ def test_groups_equal_brute_force(spark, k, similarity):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, k, similarity)
 
 
+def test_long_texts_equal_brute_force(spark):
+    """Sizes on both sides of those from which sets have finer parity maps."""
+    rng, rows = random.Random(9), []
+    for size in (1900, 2040, 2060, 5000, 8180, 8210):
+        base = [f"w{rng.randrange(3000)}" for _ in range(size)]
+        for edits in (0, size // 80, size // 50, size // 12):
+            text = list(base) + ["end"] * (edits % 7)
+            for _ in range(edits):
+                text[rng.randrange(size)] = "new"
+            rows.append((len(rows), " ".join(text)))
+    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(5), 3, 90)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, 3, 90)
+
+
 def test_repeated_rows_missing_ids_and_other_columns(spark):
     rows = [(1, "a b c d", 5), (1, "a b c d", 5), (2, "a b c d", 6), (None, "a b c d", 7), (3, None, 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_shingles int")
