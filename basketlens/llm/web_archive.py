@@ -19,6 +19,9 @@ DICTIONARY_MAGIC = b"\x5d\x2a\x4d\x18"
 SEPARATOR = b"\x50\x2a\x4d\x18\0\0\0\0"
 ZSTD_MAGIC = b"\x28\xb5\x2f\xfd"
 
+# Bytes of an archive that the decoder gets at a time.
+FEED_BYTES = 4096
+
 READ_SCHEMA = (
     "archive string, nth long, record_id string, record_type string, uri string, refers_to string, "
     "payload_digest string, payload_bytes long, payload binary, problem string"
@@ -125,11 +128,14 @@ def records(archive: memoryview) -> Iterator[dict]:
                     decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data))
                 at = end
                 continue
-            frame = decompressor.decompressobj()
-            data = frame.decompress(archive[at:])
-            if not frame.eof:
-                raise ValueError("a frame is cut off")
-            at = len(archive) - len(frame.unused_data)
+            # Fed bit by bit: the decoder copies what it is given beyond the frame's end.
+            frame, parts, end = decompressor.decompressobj(), [], at
+            while not frame.eof:
+                if end >= len(archive):
+                    raise ValueError("a frame is cut off")
+                parts.append(frame.decompress(archive[end : end + FEED_BYTES]))
+                end = min(end + FEED_BYTES, len(archive))
+            data, at = b"".join(parts), end - len(frame.unused_data)
         except (zstandard.ZstdError, struct.error, ValueError) as error:
             yield {"problem": f"unreadable from byte {at}: {error}"}
             return
