@@ -19,7 +19,7 @@ from basketlens.operators import basis, cross_sell, customers as cust, groups as
 from basketlens.operators.groups import MarginLastN
 from basketlens.plans import campaign, loading, merge
 from basketlens.session import checkpoint_root
-from basketlens.sources import export, feeds, store
+from basketlens.sources import export, feeds, store, textfiles
 from basketlens.sources.tables import FEED_SCHEMA, SCHEMAS, RetailTables, read_feed, read_tables, table_path
 from basketlens.streaming import ingest, metrics
 from basketlens.streaming import offers as stream_offers
@@ -366,12 +366,18 @@ def validate_references(spark: SparkSession, root: str) -> DataFrame:
     return quality.validate_references(_tables(spark, root))
 
 
-def validate_all(spark: SparkSession, root: str) -> DataFrame:
-    """The data-quality report, also committed as a table under the session's checkpoint folder."""
+def validate_all(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """The data-quality report, also committed as a table under the session's checkpoint folder.
+
+    With ``strict`` any violation raises ``ValidationError`` after the report is stored.
+    """
     report = quality.validate_all(_tables(spark, root))
     folder = _job_folder(spark, "validate_all", root)
     store.publish(report, folder)
-    return store.read_current(spark, folder)
+    stored = store.read_current(spark, folder)
+    if strict:
+        loading.fail_on_violations(stored)
+    return stored
 
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -402,6 +408,14 @@ def load_dataset(spark: SparkSession, root: str) -> DataFrame:
     return loading.load_dataset(spark, root)
 
 
+def load_text_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Moves all tables through tab-separated text files, registers what is read back and measures its columns."""
+    folder = _new_version(spark, _job_folder(spark, "load_text_dataset", root))
+    for name, df in _tables(spark, root).items():
+        textfiles.write_tsv(df, f"{folder}/{name}")
+    return loading.column_profile(loading.load_text_tables(spark, folder))
+
+
 def clean_load(spark: SparkSession, root: str) -> DataFrame:
     return loading.clean_load(spark, root, out=_new_version(spark, _job_folder(spark, "clean_load", root)))
 

@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.sources.export import csv_field
-from basketlens.sources.feeds import DATETIME, DECIMAL, INTEGER, NULL_TOKEN
+from basketlens.sources.export import csv_field, local_time_text
+from basketlens.sources.feeds import DATETIME, INTEGER, NULL_TOKEN
 from basketlens.sources.tables import SCHEMAS
 
-TIME_FORMAT = "dd/MM/yyyy HH:mm:ss"
 # Escapes of the text format, in the order they are applied when writing.
 TEXT_ESCAPES = [("\\", "\\\\"), ("\t", "\\t"), ("\r", "\\r"), ("\n", "\\n")]
 # A token no real field holds, so that only unquoted empty CSV fields read as NULL.
@@ -51,7 +50,7 @@ def tsv_lines(df: DataFrame) -> DataFrame:
     for field in df.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
-            text = F.date_format(c, TIME_FORMAT)
+            text = local_time_text(c)
         elif isinstance(field.dataType, T.StringType):
             text = _encode_text(c)
         else:
@@ -65,7 +64,7 @@ def _parse(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
     if isinstance(data_type, (T.LongType, T.IntegerType)):
         value = F.when(text.rlike(INTEGER), text.try_cast(data_type))
     elif isinstance(data_type, T.DecimalType):
-        value = F.when(text.rlike(DECIMAL), text.try_cast(data_type))
+        value = F.when(text.rlike(rf"\A-?[0-9]+(\.[0-9]{{0,{data_type.scale}}})?\z"), text.try_cast(data_type))
     elif isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
         year, month, day, hour, minute, second = (
             F.regexp_extract(text, DATETIME, i).cast("int") for i in (4, 3, 1, 5, 6, 7))
@@ -100,7 +99,7 @@ def read_tsv(spark: SparkSession, path: str, table: str | T.StructType) -> DataF
 
 
 def write_tsv(df: DataFrame, folder: str) -> None:
-    """Write a table as headerless tab-separated text, replacing the folder's contents."""
+    """Write a table as headerless tab-separated text to a new folder."""
     tsv_lines(df).write.text(folder)
 
 
@@ -112,14 +111,14 @@ def csv_records(df: DataFrame, delimiter: str = ";") -> DataFrame:
         if isinstance(field.dataType, T.StringType):
             fields.append(csv_field(c, delimiter))
         elif isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
-            fields.append(F.coalesce(F.date_format(c, TIME_FORMAT), F.lit("")))
+            fields.append(F.coalesce(local_time_text(c), F.lit("")))
         else:
             fields.append(F.coalesce(c.cast("string"), F.lit("")))
     return df.select(F.concat_ws(delimiter, *fields).alias("record"))
 
 
 def write_csv(df: DataFrame, folder: str, delimiter: str = ";") -> None:
-    """Write a table as headerless CSV, replacing the folder's contents."""
+    """Write a table as headerless CSV to a new folder."""
     csv_records(df, delimiter).write.text(folder)
 
 

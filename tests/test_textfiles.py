@@ -3,8 +3,12 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from builders import tables
+from basketlens.plans import jobs, loading
 from basketlens.sources import textfiles
+from basketlens.sources.tables import read_tables
 
 
 def test_tsv_and_csv_round_trip(spark, tmp_path):
@@ -24,3 +28,42 @@ def test_tsv_and_csv_round_trip(spark, tmp_path):
         textfiles.write_csv(df, csv, delimiter=";")
         got = textfiles.read_csv(spark, csv, name, delimiter=";")
         assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0
+
+
+def test_all_tables_survive_text_files_in_any_time_zone(spark, odd_dir):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        profile = jobs.load_text_dataset(spark, odd_dir)
+        assert profile.exceptAll(loading.column_profile(read_tables(spark, odd_dir))).count() == 0
+        for name, df in read_tables(spark, odd_dir).items():
+            loaded = spark.table(name)
+            assert loaded.schema.simpleString() == df.schema.simpleString()
+            assert loaded.exceptAll(df).count() == 0 and df.exceptAll(loaded).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_time_skipped_by_a_clock_change_is_kept(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        t = tables(spark, analysis=dt.datetime(2024, 3, 31, 2, 30))
+        assert textfiles.tsv_lines(t.analysis_date).first().line == "31/03/2024 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_field_that_does_not_parse_fails_the_load(spark, tmp_path):
+    t = tables(spark)
+    for name, df in t.items():
+        textfiles.write_tsv(df, str(tmp_path / name))
+    # A made-up damaged line.
+    (tmp_path / "cards" / "part-bad").write_text("12x\t1\n")
+    with pytest.raises(Exception, match="cards: bad_customer_card_id: 12x"):
+        loading.load_text_tables(spark, str(tmp_path), register=False).cards.collect()
+
+
+def test_strict_validation_fails_on_violations(spark, odd_dir):
+    with pytest.raises(loading.ValidationError):
+        jobs.validate_all(spark, odd_dir, strict=True)
