@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketlens.llm.boilerplate import drop_boilerplate_lines
 from basketlens.llm.license_scan import license_report, license_spans
 from basketlens.llm.quality_classifier import fit, ngrams, score_quality
@@ -28,6 +29,18 @@ def test_boilerplate_goes_from_its_site_only(spark):
     assert [by_id[i]["text"] for i in (90, 91, 92, 93, None)] == [None, "", "", "Menu\nx", "y"]
 
 
+def test_one_copy_of_a_repeated_text_stays(spark):
+    story = "\n".join(f"part {i} of a story that many pages of this site tell in full" for i in range(4))
+    others = [(i, f"Menu\npage {i} has {i * 7} words of its own and {i * 11} more", "a") for i in range(60)]
+    docs = spark.createDataFrame(others + [(100 + i, f"Menu\n{story}", "a") for i in range(40)] + [(None, "x\ny", "b")] * 6, DOCS)
+    lines = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(docs).collect()}
+    assert lines[0].startswith("Menu\n") and lines[1].startswith("page 1 ")
+    assert lines[100] == story and {lines[100 + i] for i in range(1, 40)} == {""} and lines[None] == "x\ny"
+    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_duplicates, corpus_pipeline.source_mix):
+        docs = stage(spark, docs.where("source = 'a'"), "")
+    assert [r["doc_id"] for r in docs.collect() if story in r["text"]] == [100]
+
+
 def test_few_pages_have_no_boilerplate(spark):
     docs = spark.createDataFrame([(1, "a\nb", "s"), (2, "a\nc", "s")], DOCS)
     assert sorted(r["text"] for r in drop_boilerplate_lines(docs).collect()) == ["a\nb", "a\nc"]
