@@ -19,12 +19,17 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
+
+from basketlens.llm.runtime import durable
 
 BUCKETS = 1 << 16
 LETTERS = re.compile(r"[^\W\d_]+")
 # Words of all texts that are labelled together, and the longest run of words in one chain:
 # longer texts are labelled run by run, as a word so far away tells nothing.
 BLOCK_WORDS, RUN_WORDS = 1_000_000, 500
+# Chains of 200 words that a learning step holds at a time, as each word has a number for every language.
+FIT_CHAINS = 1000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -153,7 +158,8 @@ def fit(texts: list[str], languages: list[str], rounds: int = 20, most_lexicon:
     lengths = np.array([len(codes) % 200, *[200] * (len(codes) // 200)])
     lengths = lengths[lengths > 0]
     inner = np.ones(len(codes), bool)
-    inner[np.cumsum(lengths) - lengths] = False
+    starts = np.cumsum(lengths) - lengths
+    inner[starts] = False
     k = len(names)
     seen = np.bincount((truth[:-1] * k + truth[1:])[inner[1:]], minlength=k * k).reshape(k, k)
     target = np.zeros((len(distinct), k))
@@ -172,8 +178,12 @@ def fit(texts: list[str], languages: list[str], rounds: int = 20, most_lexicon:
 
     for _ in range(rounds):
         model = LanguageModel(names, weights, lexicon, bonus, transitions)
-        shares, pairs = _marginals(model.emissions(owner, bucket, known)[codes], lengths, np.exp(transitions))
-        expected = np.stack([np.bincount(codes, shares[:, i], len(distinct)) for i in range(k)], 1)
+        emissions, expected, pairs = model.emissions(owner, bucket, known), np.zeros((len(distinct), k)), np.zeros((k, k))
+        for i in range(0, len(lengths), FIT_CHAINS):
+            here = codes[starts[i] :][: lengths[i : i + FIT_CHAINS].sum()]
+            shares, changes = _marginals(emissions[here], lengths[i : i + FIT_CHAINS], np.exp(transitions))
+            expected += np.stack([np.bincount(here, shares[:, j], len(distinct)) for j in range(k)], 1)
+            pairs += changes
         error = (target - expected) / len(codes)
         by_gram = error * per_word[:, None]
         slope = np.stack([np.bincount(bucket, by_gram[owner, i], BUCKETS) for i in range(k)], 1)
@@ -184,19 +194,28 @@ def fit(texts: list[str], languages: list[str], rounds: int = 20, most_lexicon:
 
 
 def identify_languages(
-    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most_rows: int = 500
+    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most_rows: int = 500,
+    rows_per_language: int = 20,
 ) -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score`` (0 to 1) for the whole text of each row of ``docs``.
 
-    Learns from at most ``most_rows`` rows of ``labelled``, chosen by a hash of
-    the id; rows without a text or language are left out. Texts that are null or
+    Learns from ``most_rows`` rows of ``labelled``, chosen by a hash of the id,
+    and from more rows of each language that has fewer than
+    ``rows_per_language`` among them, up to that number: so every language of
+    ``labelled`` is known, however rare. Rows without an id, a language or a
+    letter in their text are left out. Texts that are null or
     have no letters are ``und`` with score 0, as all texts are if there is
     nothing to learn from.
     """
-    known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    # Only ids are sorted, so that no long text is.
-    chosen = F.broadcast(known.select(F.col(id_col).alias("_id")).where("_id is not null").distinct().orderBy(F.xxhash64("_id")).limit(most_rows))
-    sample = sorted(tuple(r) for r in known.join(chosen, known[id_col] == F.col("_id")).select(id_col, text_col, lang_col).collect())
+    known = labelled.where(F.col(id_col).isNotNull() & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    # Only ids and languages are sorted, so that no long text is.
+    ids = known.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"))
+    order = [F.xxhash64("_id"), F.col("_id")]
+    nth = F.row_number().over(W.partitionBy("_lang").orderBy(*order))
+    of_each = ids.withColumn("nth", nth).where(F.col("nth") <= rows_per_language).drop("nth")
+    chosen = F.broadcast(durable(ids.distinct().orderBy(*order).limit(most_rows).union(of_each).distinct()))
+    same = (known[id_col] == F.col("_id")) & (known[lang_col] == F.col("_lang"))
+    sample = sorted(tuple(r) for r in known.join(chosen, same).select(id_col, text_col, lang_col).collect())
     model = docs.sparkSession.sparkContext.broadcast(fit([r[1] for r in sample], [r[2] for r in sample]) if sample else None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,6 +73,15 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {r["lang_pred"] for r in nothing} == {"und"} and identify_languages(docs.limit(0), docs).collect() == []
 
 
+def test_rare_languages_are_known(spark):
+    rng = random.Random(8)
+    languages = ["cc" if i % 500 == 7 else "aabb"[i % 2 * 2 :][:2] for i in range(4000)]
+    docs = spark.createDataFrame([(i, sentence(x, 40, rng), x) for i, x in enumerate(languages)], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in identify_languages(docs, docs.where("doc_id % 1000 != 7"), most_rows=20).collect()}
+    assert {found[i] for i, x in enumerate(languages) if x == "cc"} == {"cc"}
+    assert np.mean([found[i] == x for i, x in enumerate(languages)]) > 0.95
+
+
 def test_learned_transitions_keep_the_language():
     rng = random.Random(4)
     model = fit([sentence(x, 60, rng) for x in SYLLABLES for _ in range(30)], [x for x in SYLLABLES for _ in range(30)])
