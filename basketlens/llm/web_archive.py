@@ -84,7 +84,7 @@ def record(id: int | None, url: str | None, payload: bytes | None, digest: str,
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """A row for each record of the ``.zst`` WARC archives in ``folder``.
+    """A row for each record of the WARC archives in ``folder``: files named ``*.zst``, or ``part-*`` as :func:`write_archives` names them.
 
     ``payload_digest`` (bare hex SHA-256) and ``payload_bytes`` are those of the
     full payload, also for revisits, whose ``payload`` is null. Headers, lengths,
@@ -107,7 +107,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "{part-*,*.zst}").load(folder).select("path", "content")
     return files.mapInArrow(read, READ_SCHEMA)
 
 

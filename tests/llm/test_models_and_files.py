@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -172,6 +173,13 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert read_archives(spark, str(tmp_path / "none")).collect() == []
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    page = record(1, "http://a", b"abc", hashlib.sha256(b"abc").hexdigest(), 3, None, "2020-01-01T00:00:00Z")
+    (tmp_path / "crawl.warc.zst").write_bytes(zstandard.compress(page) * 2)
+    (tmp_path / "notes.txt").write_text("no archive")
+    assert [(r["payload"], r["problem"]) for r in read_archives(spark, str(tmp_path)).collect()] == [(b"abc", None)] * 2
+
+
 def test_damage_is_reported(spark, tmp_path):
     # Deliberately damaged archives.
     write_archives(spark.createDataFrame([(1, "u", "abc"), (2, "u", "def")], "page_id long, url string, html string").coalesce(1), str(tmp_path / "out"))
