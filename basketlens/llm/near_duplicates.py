@@ -52,9 +52,14 @@ def near_duplicate_groups(
     and get no component. Rows that repeat an id are compared by their own
     texts. Shingles are compared by 64-bit hashes.
     """
+    return _grouped(docs, shingle_words, similarity, id_col, text_col).select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, similarity: int, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text_hash``, ``n`` (shingles), ``root`` (the same for all texts of a group, null without words) and ``component_id`` of each row."""
     bare = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     rank = docs.sparkSession.sparkContext.broadcast(_frequency_classes(bare, shingle_words))
-    sets = durable(bare.mapInArrow(_prefixes(shingle_words, similarity, rank), "id long, n long, fp long, prefix array<long>, parity array<long>, finer array<long>"))
+    sets = durable(bare.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_prefixes(shingle_words, similarity, rank), "id long, text_hash long, n long, fp long, prefix array<long>, parity array<long>, finer array<long>"))
     able = sets.where("id is not null and n > 0")
     classes = durable(able.groupBy("fp").agg(F.min("id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "parity", "finer"))))
     # Only these two steps move a row for every shingle, so their rows are narrow.
@@ -90,32 +95,40 @@ def near_duplicate_groups(
     found = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     of_class = found.withColumnRenamed("node", "fp").join(classes.select("fp", "first_id"), "fp")
-    named = of_class.join(of_class.groupBy("root").agg(F.min("first_id").alias("least_id")), "root").select("fp", "least_id")
-    labels = classes.select("fp", "first_id").join(named, "fp", "left").select("fp", F.coalesce("least_id", "first_id").alias("component"))
+    named = of_class.join(of_class.groupBy("root").agg(F.min("first_id").alias("least_id")), "root").select("fp", "root", "least_id")
+    labels = classes.select("fp", "first_id").join(named, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"), F.coalesce("least_id", "first_id").alias("component"))
     return (
-        sets.select("id", "n", "fp").join(labels, "fp", "left")
-        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+        sets.select("id", "text_hash", "n", "fp").join(labels, "fp", "left")
+        .select("id", "text_hash", "n", F.when(F.col("n") > 0, F.col("root")).alias("root"),
                 F.when(F.col("n") > 0, F.when(F.col("id").isNotNull(), F.col("component"))).otherwise(F.col("id")).alias("component_id"))
     )
 
 
-def keep_one_of_each_group(docs: DataFrame, **options) -> DataFrame:
+def keep_one_of_each_group(
+    docs: DataFrame, shingle_words: int = 5, similarity: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """``docs`` without near duplicates: of each group the document with the smallest id stays.
 
-    Of rows that repeat an id one stays. Rows without an id all stay. Takes the
-    options of :func:`near_duplicate_groups`.
+    Rows that repeat an id are told apart by their texts: one stays for each
+    group that they are the first of. Rows without an id all stay. The options
+    are those of :func:`near_duplicate_groups`.
     """
-    id_col = options.get("id_col", "doc_id")
-    groups = durable(near_duplicate_groups(docs, **options).select(F.col(id_col).alias("_id"), "component_id"))
-    others = durable(groups.where("_id != component_id").select("_id").distinct())
-    kept = docs.join(sized(others), docs[id_col] == F.col("_id"), "left_anti")
-    repeated = durable(groups.groupBy("_id").count().where("count > 1 and _id is not null").select("_id"))
+    groups = durable(_grouped(docs, shingle_words, similarity, id_col, text_col).select(F.col("id").alias("_id"), "text_hash", "root", "component_id"))
+    marked = docs.withColumn("_hash", F.xxhash64(F.col(text_col).cast("binary")))
+
+    def matched(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
+        return rows.join(sized(places), (rows[id_col] == F.col("_id")) & (rows["_hash"] == F.col("text_hash")), how)
+
+    kept = matched(marked, durable(groups.where("_id != component_id").select("_id", "text_hash").distinct()), "left_anti")
+    firsts = groups.where("_id = component_id")
+    repeated = durable(firsts.groupBy("_id").count().where("count > 1").select("_id"))
     if repeated.isEmpty():
-        return kept
-    repeated = sized(repeated)
-    return kept.join(repeated, kept[id_col] == F.col("_id"), "left_anti").unionByName(
-        kept.join(repeated, kept[id_col] == F.col("_id"), "left_semi").dropDuplicates([id_col])
-    )
+        return kept.drop("_hash")
+    firsts = durable(firsts.join(sized(repeated), "_id").select("_id", "text_hash", F.coalesce("root", "text_hash").alias("root")).distinct())
+    one_of_each = durable(firsts.groupBy("_id", "root").agg(F.min("text_hash").alias("text_hash")).select("_id", "text_hash").distinct())
+    return matched(kept, firsts.select("_id", "text_hash").distinct(), "left_anti").unionByName(
+        matched(kept, one_of_each, "left_semi").dropDuplicates([id_col, "_hash"])
+    ).drop("_hash")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -223,9 +236,9 @@ def _prefixes(k: int, similarity: int, rank):
                 finer.append(_parity(s, bits) if bits > PARITY_BITS else np.empty(0, np.int64))
                 firsts.append(s[first[np.argsort(order[first])]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(np.array(prints, np.uint64).view(np.int64)),
+                [batch["id"].cast(pa.int64()), batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(np.array(prints, np.uint64).view(np.int64)),
                  *map(_lists, (firsts, parities, finer))],
-                names=["id", "n", "fp", "prefix", "parity", "finer"],
+                names=["id", "text_hash", "n", "fp", "prefix", "parity", "finer"],
             )
 
     return run

@@ -84,6 +84,14 @@ def test_repeated_rows_missing_ids_and_other_columns(spark):
     assert sorted(kept.collect(), key=str) == sorted([rows[0], rows[3], rows[4]], key=str)
 
 
+def test_different_texts_with_one_id_stay(spark):
+    rows = [(1, "a b c d"), (2, "a b c d"), (2, "e f g h"), (2, "i j k l"), (2, "i  j k l"), (3, "e f g h"), (4, None), (4, "m n o")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, SCHEMA), shingle_words=3, similarity=90).collect()
+    assert sorted((r["doc_id"], " ".join((r["text"] or "").split())) for r in kept) == [
+        (1, "a b c d"), (2, "e f g h"), (2, "i j k l"), (4, ""), (4, "m n o")
+    ]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
     assert keep_one_of_each_group(spark.createDataFrame([], SCHEMA)).collect() == []
