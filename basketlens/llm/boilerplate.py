@@ -9,7 +9,7 @@ from basketlens.llm.runtime import durable, sized
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = 0.1, least_pages: int = 5,
+    docs: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = 0.1, least_pages: int = 3,
     id_col: str = "doc_id",
 ) -> DataFrame:
     """``docs`` without the lines that are boilerplate on their site.
@@ -17,7 +17,7 @@ def drop_boilerplate_lines(
     For each site, the pages that contain a line are divided by the site's
     pages; a line above ``ratio`` goes from the site's pages, if at least
     ``least_pages`` of them have it (on a site of a few pages every line has a
-    high ratio). The page with the smallest ``id_col`` keeps it: the lines of a
+    high ratio, also one that two pages share by chance). The page with the smallest ``id_col`` keeps it: the lines of a
     text with many copies are repeated too, and one copy has to stay. Pages
     without an id come last; rows with equal ids and texts count as one page
     here. Lines are compared without white space at their ends.

@@ -41,6 +41,11 @@ def test_one_copy_of_a_repeated_text_stays(spark):
     assert [r["doc_id"] for r in docs.collect() if story in r["text"]] == [100]
 
 
+def test_menu_of_a_small_site_goes(spark):
+    docs = spark.createDataFrame([(i, f"Menu\nstory {i}", "s") for i in range(4)], DOCS)
+    assert sorted(r["text"] for r in drop_boilerplate_lines(docs).collect()) == ["Menu\nstory 0", "story 1", "story 2", "story 3"]
+
+
 def test_few_pages_have_no_boilerplate(spark):
     docs = spark.createDataFrame([(1, "a\nb", "s"), (2, "a\nc", "s")], DOCS)
     assert sorted(r["text"] for r in drop_boilerplate_lines(docs).collect()) == ["a\nb", "a\nc"]
