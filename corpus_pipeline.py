@@ -38,8 +38,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places of all documents' tokens in sequences of 2048."""
-    return pack_documents(docs)
+    """All documents' tokens with their places in sequences of 2048."""
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from basketlens.llm.language_id import fit, identify_languages
 from basketlens.llm.nearest_vectors import nearest_vectors
 from basketlens.llm.packing import WordTokenizer, pack_documents, plan_slots
@@ -147,6 +148,11 @@ def test_packed_pieces_rebuild_each_document(spark):
     assert pack_documents(docs.limit(0), path).collect() == []
 
 
+def test_corpus_ends_in_tokens(spark):
+    rows = corpus_pipeline.packing(spark, spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string"), "").collect()
+    assert len(rows) == 2 and all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in rows)
+
+
 def test_words_are_encoded_as_in_whole_texts():
     tokenizer = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     rng = random.Random(6)
