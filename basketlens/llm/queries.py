@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.boilerplate import drop_boilerplate_lines
 from basketlens.llm.language_id import identify_languages
 from basketlens.llm.license_scan import license_report
+from basketlens.llm.merkle_manifest import folded, merkle_manifest, proof_digest, row_digest
 from basketlens.llm.near_duplicates import near_duplicate_groups
 from basketlens.llm.nearest_vectors import nearest_vectors
 from basketlens.llm.packing import pack_documents
@@ -81,3 +82,17 @@ def web_archives(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "problem"
     )
+
+
+def merkle_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's leaf, subroot and proof in a Merkle tree, and whether the proof still holds.
+
+    To show that changes are found, the text of every fifth document (by a checksum of its id) is lower-cased before its proof is checked.
+    """
+    docs = _table(spark, folder, "documents")
+    altered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(F.expr("crc32(cast(doc_id as string)) % 5 = 0"), row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), altered]))
+    found = merkle_manifest(docs, keep={"changed": changed}).withColumn("folded_root", folded(F.coalesce("changed", "leaf"), F.col("proof")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
