@@ -11,9 +11,8 @@ from basketlens.operators.ordering import exact_rank
 
 FANOUT = 16
 
-# Levels of the tree that one shuffle covers: nodes are dealt in blocks of FANOUT ** LEVELS neighbours.
+# Levels of the tree that one shuffle covers: nodes are dealt in blocks of at most FANOUT ** LEVELS neighbours.
 LEVELS = 3
-BLOCK = FANOUT**LEVELS
 
 # For each level from a row to the root: the digests of the siblings before and after it, joined.
 PROOF = "array<struct<before: string, after: string>>"
@@ -81,46 +80,43 @@ def _with_proofs(nodes: DataFrame, upper: bool) -> DataFrame:
             return nodes.withColumn("subroot", F.col("digest")).join(tops, "tree")
         root = F.col("digest")
         return nodes.withColumn("proof", F.array().cast(PROOF)).withColumn("subroot", root).withColumn("root", root)
-    climbed = _climb(nodes)
-    parents = durable(climbed.where(F.col("at") % BLOCK == 0).select(
-        "tree", F.floor(F.col("at") / BLOCK).alias("at"), F.ceil(F.col("size") / BLOCK).alias("size"), F.col("top").alias("digest")
-    ))
-    above = _with_proofs(parents, upper).select("tree", F.col("at").alias("block"), F.col("proof").alias("rest"), "subroot", "root")
+    levels = next(n for n in range(1, LEVELS + 1) if n == LEVELS or FANOUT**n >= largest)
+    block = FANOUT**levels
+    climbed = _climb(nodes, levels)
+    parents = durable(climbed.where(f"at % {block} = 0").selectExpr("tree", "block AS at", f"ceil(size / {block}) AS size", "top AS digest"))
+    above = _with_proofs(parents, upper).selectExpr("tree", "at AS block", "proof AS rest", "subroot", "root")
     return climbed.join(above, ["tree", "block"]).withColumn("proof", F.concat("proof", "rest")).drop("block", "top", "rest")
 
 
-def _climb(nodes: DataFrame) -> DataFrame:
+def _climb(nodes: DataFrame, levels: int) -> DataFrame:
     """Adds each node's ``block``, its ``proof`` within the block and, on the block's first node, the block's digest ``top``.
 
     A run's parent is hashed on the row of its first child, so the nodes of
     level i lie FANOUT ** i rows apart, and fixed offsets find the siblings.
     A large tree is many blocks, so no task gets a whole one.
     """
-    rows = nodes.withColumn("block", F.floor(F.col("at") / BLOCK))
-    in_block = W.partitionBy("tree", "block").orderBy("at")
-    node, proof = F.col("digest"), []
-    for level in range(LEVELS):
+    window = "OVER (PARTITION BY tree, block ORDER BY at)"
+    rows = nodes.selectExpr("*", f"floor(at / {FANOUT**levels}) AS block", "digest AS top")
+    others = range(1, FANOUT)
+    for level in range(levels):
         step = FANOUT**level
-        place, count = F.floor(F.col("at") / step), F.ceil(F.col("size") / step)
-        slot = place % FANOUT
-        length = F.least(F.lit(FANOUT), count - place + slot)
-        here = F.col("at") % step == 0
-        rows = rows.withColumn("node", node).select(
-            "*",
-            *(F.when(here & (slot >= k), F.lag("node", k * step).over(in_block)).alias(f"lag{k}") for k in range(1, FANOUT)),
-            *(F.when(here & (slot + k < length), F.lead("node", k * step).over(in_block)).alias(f"lead{k}") for k in range(1, FANOUT)),
+        # A node's slot in its run, the run's length, and the number of nodes on this level; other rows have no node.
+        rows = rows.selectExpr("*", f"CASE WHEN at % {step} = 0 THEN floor(at / {step}) % {FANOUT} END AS slot", f"ceil(size / {step}) AS count").selectExpr(
+            "*", f"least({FANOUT}, count - floor(at / {step}) + slot) AS length",
+            *(f"lag(top, {k * step}) {window} AS lag{k}" for k in others), *(f"lead(top, {k * step}) {window} AS lead{k}" for k in others),
         )
-        before = F.concat_ws("", *(f"lag{k}" for k in range(FANOUT - 1, 0, -1)))
-        after = F.concat_ws("", *(f"lead{k}" for k in range(1, FANOUT)))
-        siblings = F.when(here & (count > 1), F.struct(before.alias("before"), after.alias("after")))
-        rows = rows.withColumn(f"level{level}", siblings).drop(*(f"{x}{k}" for x in ("lag", "lead") for k in range(1, FANOUT)))
-        # A tree that is down to one node keeps it.
-        parent = F.when(count > 1, _hash("node", F.col(f"level{level}.after"))).otherwise(F.col("node"))
-        node = F.when(F.col("at") % (step * FANOUT) == 0, parent)
-        # Children share the siblings of their parent, which stand on its first child's row.
-        proof.append(F.last(f"level{level}", ignorenulls=True).over(in_block.rowsBetween(W.unboundedPreceding, 0)) if level else F.col("level0"))
-    rows = rows.withColumn("top", node).withColumn("proof", F.array_compact(F.array(*proof)).cast(PROOF))
-    return rows.drop("node", *(f"level{level}" for level in range(LEVELS)))
+        before = ", ".join(f"CASE WHEN slot >= {k} THEN lag{k} END" for k in reversed(others))
+        after = ", ".join(f"CASE WHEN slot + {k} < length THEN lead{k} END" for k in others)
+        rows = rows.selectExpr(
+            *nodes.columns, "block", "top", "slot", "count", *(f"level{i}" for i in range(level)),
+            f"CASE WHEN slot IS NOT NULL AND count > 1 THEN struct(concat_ws('', {before}) AS before, concat_ws('', {after}) AS after) END AS level{level}",
+        )
+        # The first child's row gets the parent; a tree that is down to one node keeps it.
+        parent = f"CASE WHEN slot = 0 THEN CASE WHEN count > 1 THEN sha2(CAST(concat(top, level{level}.after) AS BINARY), 256) ELSE top END END"
+        rows = rows.withColumn("top", F.expr(parent)).drop("slot", "count")
+    # Children share the siblings of their parent, which stand on its first child's row.
+    shared = [f"last(level{i}, true) {window}" for i in range(levels)]
+    return rows.selectExpr(*nodes.columns, "block", "top", f"array_compact(array({', '.join(shared)})) AS proof")
 
 
 def _hash(*parts: Column | str) -> Column:
