@@ -16,6 +16,7 @@ from basketlens.llm.quality_classifier import score_quality
 from basketlens.llm.quality_rules import quality_verdicts
 from basketlens.llm.runtime import shared_folder
 from basketlens.llm.source_mix import mix_sources
+from basketlens.llm.token_files import read_token_files, write_token_files
 from basketlens.llm.web_archive import read_archives, write_archives
 
 
@@ -96,3 +97,10 @@ def merkle_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
     )
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the token ids of all documents to files and reads them back: place, number and checksum of each document's ids."""
+    files = shared_folder(spark, "tokens")
+    write_token_files(_table(spark, folder, "documents"), files)
+    return read_token_files(spark, files).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
