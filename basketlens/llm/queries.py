@@ -16,6 +16,7 @@ from basketlens.llm.quality_classifier import score_quality
 from basketlens.llm.quality_rules import quality_verdicts
 from basketlens.llm.runtime import shared_folder
 from basketlens.llm.source_mix import mix_sources
+from basketlens.llm.token_alignment import alignment_report
 from basketlens.llm.token_files import read_token_files, write_token_files
 from basketlens.llm.web_archive import read_archives, write_archives
 
@@ -104,3 +105,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = shared_folder(spark, "tokens")
     write_token_files(_table(spark, folder, "documents"), files)
     return read_token_files(spark, files).select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common its links are."""
+    return alignment_report(_table(spark, folder, "documents"))
