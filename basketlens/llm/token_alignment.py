@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.runtime import durable, sized
+from basketlens.llm.runtime import durable, shared_folder, sized
 
 # Characters of a text from which on it is cut and its parts are aligned by different tasks.
 CHUNK = 50_000
@@ -25,8 +25,8 @@ CHUNK = 50_000
 # Fragments that one task composes at a time.
 FANIN = 8
 
-# Distinct words whose alignment a worker remembers.
-KNOWN_WORDS = 300_000
+# Characters of texts that a worker aligns at a time. It tokenizes each of their different words once.
+BLOCK = 8_000_000
 
 # Rows of the table of counts up to which every executor gets it, with 3 numbers each.
 BROADCAST_PAIRS = 1_000_000
@@ -34,7 +34,11 @@ BROADCAST_PAIRS = 1_000_000
 # Where the byte-level tokenizer begins anew, whatever comes before and after: before white space, and between letters or digits and other signs.
 A_CUT = regex.compile(r"(?<=\S)(?=[ \n\t])|(?<=[\p{L}\p{N}])(?=[^\s\p{L}\p{N}'])|(?<=[^\s\p{L}\p{N}'])(?=[\p{L}\p{N}])")
 
-WORD_AND_MARKS = re.compile(r"(.*[^\W_])([^\w\s']+)")
+# How the byte-level tokenizer splits texts before it joins bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# A space with white space after it, also at a text's end.
+SPACES = re.compile(r" (\s|$)")
 
 Tokens = list[tuple[int, int]]  # ids, and the byte of the text where each token ends
 
@@ -42,7 +46,7 @@ ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string
 
 
 class Closed(NamedTuple):
-    """Groups of tokens that cover the same bytes: ``a1,a2|b1;a3|b2,b3``, the linked id pairs, and the number of A's tokens."""
+    """Groups of tokens that cover the same bytes: ``a1,a2|b1;a3|b2,b3;``, the linked id pairs, and the number of A's tokens."""
 
     text: bytes = b""
     pairs: bytes = b""
@@ -51,7 +55,7 @@ class Closed(NamedTuple):
     @staticmethod
     def join(parts: list[Closed]) -> Closed:
         text, pairs, n_a = zip(*parts) if parts else ((), (), ())
-        return Closed(b";".join(filter(None, text)), b"".join(pairs), sum(n_a))
+        return Closed(b"".join(text), b"".join(pairs), sum(n_a))
 
 
 class Fragment(NamedTuple):
@@ -103,75 +107,114 @@ def group(tokens: tuple[Tokens, Tokens]) -> Closed:
         pairs.append(a[i][0] << 32 | b[j][0])
         end_a, end_b = a[i][1], b[j][1]
         i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-    return Closed(f"{','.join(str(x) for x, _ in a)}|{','.join(str(x) for x, _ in b)}".encode(), np.array(pairs, np.int64).tobytes(), len(a))
-
+    return Closed(f"{','.join(str(x) for x, _ in a)}|{','.join(str(x) for x, _ in b)};".encode(), np.array(pairs, np.int64).tobytes(), len(a))
 
-class Aligner(dict):
-    """Aligns texts, and remembers the groups of each word: both tokenizers begin anew at a space, so words are independent.
 
-    Maps words to their groups when a space comes before them; to None if a tokenizer doesn't give back their bytes.
-    """
+class Aligner:
+    """Tokenizes and aligns texts. Both tokenizers begin anew at a space, so it aligns each different word of many texts once."""
 
     def __init__(self, a_file: str, b_file: str):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.a, self.b = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
-        self.a.encode_special_tokens = True
+        self.b = SentencePieceProcessor(model_file=b_file)
         # Byte-level vocabularies write printable Latin-1 signs as they are and the other bytes, in order, from U+0100 on.
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = (b for b in range(256) if b not in plain)
         byte_of = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
-        self.a_bytes = {i: bytes(byte_of.get(c, 0) for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
+        tokens = sorted((i, t) for t, i in Tokenizer.from_file(a_file).get_vocab(with_added_tokens=False).items())
+        self.a_bytes = [b""] * (tokens[-1][0] + 1)
+        for i, t in tokens:
+            self.a_bytes[i] = bytes(byte_of[c] for c in t)
+        # The same vocabulary in a faster library. Its ids ascend in the order of the merges.
+        self.a = Encoding("a", pat_str=SPLIT, mergeable_ranks={self.a_bytes[i]: i for i, _ in tokens}, special_tokens={})
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         # Signs that some piece holds side by side: between any others the pieces of a text always end.
         self.joined = {p[i : i + 2] for n, p in enumerate(pieces) if not self.b.is_byte(n) for i in range(len(p) - 1)}
-        self.marks: dict[str, Closed | None] = {}
+        # Each id in decimal, padded with zero bytes.
+        digits = np.arange(max(len(self.a_bytes), len(pieces))).astype("S")
+        self.digits = digits.view(np.uint8).reshape(len(digits), -1)
 
-    def a_tokens(self, text: str, start: int = 0) -> Tokens | None:
-        return _with_ends(self.a.encode(text, add_special_tokens=False).ids, self.a_bytes, text, start)
+    def a_ids(self, text: str) -> list[int]:
+        return self.a.encode_ordinary(text)
 
-    def b_tokens(self, text: str, start: int = 0) -> Tokens | None:
+    def b_ids(self, text: str) -> list[int]:
         # After a line feed the model adds no space to the text. It takes two tokens: the space before it and itself.
-        return _with_ends(self.b.encode("\n" + text)[2:], self.b_bytes, text, start)
+        return self.b.encode("\n" + text)[2:]
 
-    def groups(self, text: str) -> Closed | None:
-        a, b = self.a_tokens(text), self.b_tokens(text)
-        return None if a is None or b is None else Closed.join([*map(group, cut_groups(a, b)[0])])
+    def a_tokens(self, text: str, start: int = 0) -> Tokens | None:
+        return _with_ends(self.a_ids(text), self.a_bytes, text, start)
 
-    def __missing__(self, word: str) -> Closed | None:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        parts = WORD_AND_MARKS.fullmatch(word)
-        if parts and parts[1][-1] + parts[2][0] not in self.joined:
-            if parts[2] not in self.marks:
-                if len(self.marks) >= KNOWN_WORDS:
-                    self.marks.clear()
-                self.marks[parts[2]] = self.groups(parts[2])
-            both = [self[parts[1]], self.marks[parts[2]]]
-            found = None if None in both else Closed.join(both)
-        else:
-            found = self.groups(" " + word)
-        self[word] = found
-        return found
-
-    def align(self, text: str | None) -> Closed | None:
-        """All groups of a space and ``text``."""
-        if not text:
-            return None
-        # Runs of white space stay with the word after them.
-        words = [x[1:] for x in re.split(r"(?<=\S)(?= )", " " + text)] if re.search(r" \s", f" {text}\n") else text.split(" ")
-        found = [*map(self.__getitem__, words)]
-        return None if None in found else Closed.join(found)
+    def b_tokens(self, text: str, start: int = 0) -> Tokens | None:
+        return _with_ends(self.b_ids(text), self.b_bytes, text, start)
 
     def b_cut(self, text: str, at: int) -> int:
         """The first place from ``at`` on where pieces always end."""
         return next((i for i in range(at, len(text)) if text[i - 1 : i + 1].replace(" ", "▁") not in self.joined), len(text))
 
+    def groups(self, text: str) -> Closed | None:
+        """The groups of one text, or None if a tokenizer doesn't give back its bytes."""
+        a, b = self.a_tokens(text), self.b_tokens(text)
+        return None if a is None or b is None else Closed.join([*map(group, cut_groups(a, b)[0])])
 
-def _with_ends(ids: list[int], token_bytes: list[bytes] | dict[int, bytes], text: str, start: int) -> Tokens | None:
+    def words(self, words: list[str]) -> list[Closed | None]:
+        """The groups of each word, with a space before it."""
+        inner = [bool(w) and not w[0].isspace() and not w[-1].isspace() for w in words]
+        found = iter(self._together([w for w, x in zip(words, inner) if x]))
+        return [next(found) if x else self.groups(" " + w) for w, x in zip(words, inner)]
+
+    def _together(self, words: list[str]) -> list[Closed | None]:
+        """The groups of words that neither begin nor end with white space: one text with a line feed before each, as arrays."""
+        text = "".join(f"\n {w}" for w in words)
+        a, b = self.a_ids(text), [10, *self.b_ids(text[1:])] if text else []
+        (a_all, a_size), (b_all, b_size) = ((b"".join(p), np.fromiter(map(len, p), np.int64, len(p))) for p in (
+            [self.a_bytes[i] for i in a], [b"\n"[: len(b)], *(self.b_bytes[i] for i in b[1:])]))
+        if not text or a_all != text.encode() or b_all != a_all:
+            return [self.groups(" " + w) for w in words]
+        a, b, a_end, b_end = np.array(a), np.array(b), a_size.cumsum(), b_size.cumsum()
+        ends = np.cumsum([len(w.encode()) + 2 for w in words])
+        feeds = np.append(0, ends[:-1]) + 1  # where the line feeds end
+        # Each stretch between two neighbouring ends of any tokens is where one token of A and one of B overlap.
+        link = np.setdiff1d(np.union1d(a_end, b_end), feeds, assume_unique=True)
+        pairs = (a[np.searchsorted(a_end, link)] << 32 | b[np.searchsorted(b_end, link)]).tobytes()
+        pair_at = 8 * np.searchsorted(link, ends, side="right")
+        # Group by group, A's tokens and then B's.
+        shared, end = np.intersect1d(a_end, b_end, assume_unique=True), np.concatenate([a_end, b_end])
+        place = 2 * np.searchsorted(shared, end) + (np.arange(len(end)) >= len(a))
+        order = np.argsort(place, kind="stable")
+        order = order[~np.isin(end[order], feeds)]
+        place = place[order]
+        last = np.append(place[1:] != place[:-1], True)
+        signs = np.column_stack([self.digits[np.concatenate([a, b])[order]], np.where(last, np.where(place % 2, ord(";"), ord("|")), ord(",")).astype(np.uint8)])
+        written = signs != 0
+        token_at = np.searchsorted(end[order][place % 2 == 1], ends, side="right")  # B's tokens, whose ends ascend
+        text_at = written.sum(axis=1).cumsum()[np.flatnonzero(place % 2 == 1)[token_at - 1]]
+        text, n_a = signs[written].tobytes(), np.diff(np.searchsorted(a_end, ends, side="right"), prepend=0) - 1
+        cuts = zip([0, *text_at.tolist()], text_at.tolist(), [0, *pair_at.tolist()], pair_at.tolist(), n_a.tolist())
+        return [Closed(text[i:j], pairs[k:m], n) for i, j, k, m, n in cuts]
+
+    def align(self, texts: pa.Array) -> list[Closed | None]:
+        """All groups of each text with a space before it; None for null and empty texts."""
+        # Runs of white space stay with the word after them.
+        split = lambda x: [w[1:] for w in re.split(r"(?<=\S)(?= )", " " + x)] if SPACES.search(" " + x) else x.split(" ")
+        words = pa.array([split(x) if x else [] for x in texts.to_pylist()], pa.list_(pa.large_string()))
+        every = words.flatten().dictionary_encode()
+        known = self.words(every.dictionary.to_pylist())
+        at = np.append(0, np.cumsum(words.value_lengths().to_numpy()))
+        columns = []
+        for x in ("text", "pairs"):
+            column = pa.array([getattr(k, x) if k else b"" for k in known], pa.large_binary()).take(every.indices)
+            bounds = np.frombuffer(column.buffers()[1], np.int64)[at].tolist()
+            data = memoryview(column.buffers()[2] or b"")
+            columns.append([data[i:j] for i, j in zip(bounds, bounds[1:])])
+        sums = lambda x: np.diff(np.append(0, np.cumsum(np.array(x, np.int64)[every.indices.to_numpy()]))[at]).tolist()
+        failed, n_a = sums([k is None for k in known]), sums([k.n_a if k else 0 for k in known])
+        return [None if bad or not n else Closed(bytes(text), pairs, n) for text, pairs, n, bad in zip(*columns, n_a, failed)]
+
+
+def _with_ends(ids: list[int], token_bytes: list[bytes], text: str, start: int) -> Tokens | None:
     parts = [token_bytes[i] for i in ids]
     if b"".join(parts) != text.encode():
         return None
@@ -180,7 +223,7 @@ def _with_ends(ids: list[int], token_bytes: list[bytes] | dict[int, bytes], text
 
 @functools.cache
 def aligner(a_file: str, b_file: str) -> Aligner:
-    """The worker's aligner, which keeps its words from task to task."""
+    """The worker's aligner, which it keeps from task to task."""
     return Aligner(a_file, b_file)
 
 
@@ -189,10 +232,10 @@ def _columns(found: list[Closed | None]) -> dict[str, pa.Array]:
     rows = []
     for x in found:
         pairs, times = np.unique(np.frombuffer(x.pairs if x else b"", np.int64), return_counts=True)
-        n_groups, n_links = (x.text.count(b";") + 1, len(x.pairs) // 8) if x else (0, 0)
+        n_groups, n_links = (x.text.count(b";"), len(x.pairs) // 8) if x else (0, 0)
         n_a = x.n_a if x else 0
         # A group with m and n tokens has m + n - 1 links.
-        rows.append((n_a, n_links + n_groups - n_a, n_groups, n_links, hashlib.sha256(x.text).hexdigest() if x else "", pairs, times))
+        rows.append((n_a, n_links + n_groups - n_a, n_groups, n_links, hashlib.sha256(x.text[:-1]).hexdigest() if x else "", pairs, times))
     kinds = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int64())] * 2
     names = [x.split()[0] for x in ALIGNED.split(", ")]
     return {name: pa.array(column, kind) for name, column, kind in zip(names, zip(*rows) if rows else [()] * 7, kinds)}
@@ -223,8 +266,10 @@ def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = aligner(a_file, b_file)
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                yield pa.RecordBatch.from_pydict({"id": part["id"], **_columns([*map(words.align, part["text"].to_pylist())])})
+            block = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()) // BLOCK
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+            for part in (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:])):
+                yield pa.RecordBatch.from_pydict({"id": part["id"], **_columns(words.align(part["text"]))})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = aligner(a_file, b_file)
@@ -282,7 +327,9 @@ def alignment_report(docs: DataFrame, id_col: str = "doc_id", **options) -> Data
     the digest of :func:`align_tokens`, ``n_best`` (links whose count is the highest of their A id,
     ties included) and ``count_sum`` (over all links). Takes the options of :func:`align_tokens`.
     """
-    aligned = align_tokens(docs, id_col=id_col, **options)
+    spark, folder = docs.sparkSession, shared_folder(docs.sparkSession, "alignment")
+    align_tokens(docs, id_col=id_col, **options).write.option("compression", "zstd").parquet(folder)
+    aligned = spark.read.parquet(folder)
     counts = durable(aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("count")))
     first = F.shiftright("pair", 32)
     highest = counts.groupBy(first.alias("a")).agg(F.max("count").alias("highest"))
