@@ -25,8 +25,11 @@ CHUNK = 50_000
 # Fragments that one task composes at a time.
 FANIN = 8
 
-# Characters of texts that a worker aligns at a time. It tokenizes each of their different words once.
-BLOCK = 8_000_000
+# Bytes of texts that a worker aligns at a time, each of their different words once.
+BLOCK = 2_000_000
+
+# Different words whose groups a worker remembers.
+KNOWN_WORDS = 200_000
 
 # Rows of the table of counts up to which every executor gets it, with 3 numbers each.
 BROADCAST_PAIRS = 1_000_000
@@ -136,6 +139,7 @@ class Aligner:
         # Each id in decimal, padded with zero bytes.
         digits = np.arange(max(len(self.a_bytes), len(pieces))).astype("S")
         self.digits = digits.view(np.uint8).reshape(len(digits), -1)
+        self.known: dict[str, Closed | None] = {}
 
     def a_ids(self, text: str) -> list[int]:
         return self.a.encode_ordinary(text)
@@ -161,9 +165,14 @@ class Aligner:
 
     def words(self, words: list[str]) -> list[Closed | None]:
         """The groups of each word, with a space before it."""
-        inner = [bool(w) and not w[0].isspace() and not w[-1].isspace() for w in words]
-        found = iter(self._together([w for w, x in zip(words, inner) if x]))
-        return [next(found) if x else self.groups(" " + w) for w, x in zip(words, inner)]
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = words
+        inner = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        self.known.update(zip(inner, self._together(inner)))
+        self.known.update((w, self.groups(" " + w)) for w in new if w not in self.known)
+        return [self.known[w] for w in words]
 
     def _together(self, words: list[str]) -> list[Closed | None]:
         """The groups of words that neither begin nor end with white space: one text with a line feed before each, as arrays."""
@@ -175,23 +184,24 @@ class Aligner:
             return [self.groups(" " + w) for w in words]
         a, b, a_end, b_end = np.array(a), np.array(b), a_size.cumsum(), b_size.cumsum()
         ends = np.cumsum([len(w.encode()) + 2 for w in words])
-        feeds = np.append(0, ends[:-1]) + 1  # where the line feeds end
+        in_a, in_b, feed = np.zeros((3, len(a_all) + 1), bool)  # for each byte: whether a token of A, one of B, or a line feed ends there
+        in_a[a_end] = in_b[b_end] = feed[1] = feed[ends[:-1] + 1] = True
+        before = lambda marks, end: np.cumsum(marks)[end - 1]
         # Each stretch between two neighbouring ends of any tokens is where one token of A and one of B overlap.
-        link = np.setdiff1d(np.union1d(a_end, b_end), feeds, assume_unique=True)
-        pairs = (a[np.searchsorted(a_end, link)] << 32 | b[np.searchsorted(b_end, link)]).tobytes()
-        pair_at = 8 * np.searchsorted(link, ends, side="right")
+        link = np.flatnonzero((in_a | in_b) & ~feed)
+        pairs = (a[before(in_a, link)] << 32 | b[before(in_b, link)]).tobytes()
+        pair_at = 8 * np.cumsum((in_a | in_b) & ~feed)[ends]
         # Group by group, A's tokens and then B's.
-        shared, end = np.intersect1d(a_end, b_end, assume_unique=True), np.concatenate([a_end, b_end])
-        place = 2 * np.searchsorted(shared, end) + (np.arange(len(end)) >= len(a))
+        end = np.concatenate([a_end, b_end])
+        place = 2 * before(in_a & in_b, end) + (np.arange(len(end)) >= len(a))
         order = np.argsort(place, kind="stable")
-        order = order[~np.isin(end[order], feeds)]
+        order = order[~feed[end[order]]]
         place = place[order]
         last = np.append(place[1:] != place[:-1], True)
         signs = np.column_stack([self.digits[np.concatenate([a, b])[order]], np.where(last, np.where(place % 2, ord(";"), ord("|")), ord(",")).astype(np.uint8)])
         written = signs != 0
-        token_at = np.searchsorted(end[order][place % 2 == 1], ends, side="right")  # B's tokens, whose ends ascend
-        text_at = written.sum(axis=1).cumsum()[np.flatnonzero(place % 2 == 1)[token_at - 1]]
-        text, n_a = signs[written].tobytes(), np.diff(np.searchsorted(a_end, ends, side="right"), prepend=0) - 1
+        n_a, n_b = (np.diff(np.cumsum(marks & ~feed)[ends], prepend=0) for marks in (in_a, in_b))
+        text, text_at = signs[written].tobytes(), written.sum(axis=1).cumsum()[np.cumsum(n_a + n_b) - 1]
         cuts = zip([0, *text_at.tolist()], text_at.tolist(), [0, *pair_at.tolist()], pair_at.tolist(), n_a.tolist())
         return [Closed(text[i:j], pairs[k:m], n) for i, j, k, m, n in cuts]
 
@@ -203,14 +213,14 @@ class Aligner:
         every = words.flatten().dictionary_encode()
         known = self.words(every.dictionary.to_pylist())
         at = np.append(0, np.cumsum(words.value_lengths().to_numpy()))
-        columns = []
-        for x in ("text", "pairs"):
-            column = pa.array([getattr(k, x) if k else b"" for k in known], pa.large_binary()).take(every.indices)
+        parts, columns = [*zip(*(k or Closed() for k in known))] or [()] * 3, []
+        for part in parts[:2]:
+            column = pa.array(part, pa.large_binary()).take(every.indices)
             bounds = np.frombuffer(column.buffers()[1], np.int64)[at].tolist()
             data = memoryview(column.buffers()[2] or b"")
             columns.append([data[i:j] for i, j in zip(bounds, bounds[1:])])
         sums = lambda x: np.diff(np.append(0, np.cumsum(np.array(x, np.int64)[every.indices.to_numpy()]))[at]).tolist()
-        failed, n_a = sums([k is None for k in known]), sums([k.n_a if k else 0 for k in known])
+        failed, n_a = sums([k is None for k in known]), sums(parts[2])
         return [None if bad or not n else Closed(bytes(text), pairs, n) for text, pairs, n, bad in zip(*columns, n_a, failed)]
 
 
