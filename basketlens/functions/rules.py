@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # A name is one capital and at least one lower-case letter of one alphabet:
 # Cyrillic capitals U+0410..U+042F (Ё excluded) with а-я or ё, or Latin A-Z with a-z.
 NAME_PATTERN = r"\A(?:[А-Я][а-яё]+|[A-Z][a-z]+)\z"
+# Compound names: several such parts of one alphabet, here with Ё too, joined by single spaces or hyphens.
+COMPOUND_NAME_PATTERN = r"\A(?:[А-ЯЁ][а-яё]+(?:[ \-][А-ЯЁ][а-яё]+)*|[A-Z][a-z]+(?:[ \-][A-Z][a-z]+)*)\z"
 # local@domain: the domain is one or more labels separated by single dots, the
 # last label two or more letters.
 EMAIL_PATTERN = r"\A[A-Za-z0-9._%+\-]+@(?:[A-Za-z0-9\-]+\.)*[A-Za-z]{2,}\z"
@@ -16,8 +18,8 @@ EMAIL_PATTERN = r"\A[A-Za-z0-9._%+\-]+@(?:[A-Za-z0-9\-]+\.)*[A-Za-z]{2,}\z"
 PHONE_PATTERN = r"\A\+7[0-9]{10}\z"
 
 
-def is_valid_name(c: Column) -> Column:
-    return c.rlike(NAME_PATTERN)
+def is_valid_name(c: Column, compound: bool = False) -> Column:
+    return c.rlike(COMPOUND_NAME_PATTERN if compound else NAME_PATTERN)
 
 
 def is_valid_email(c: Column) -> Column:

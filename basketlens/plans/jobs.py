@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from basketlens.operators import basis, cross_sell, customers as cust, groups as grp, history, offers, quality, \
-    segments, windows
+from basketlens.operators import basis, baskets, contacts, costing, cross_sell, customers as cust, forecast, \
+    groups as grp, history, offers, quality, segments, windows
 from basketlens.operators.groups import MarginLastN
 from basketlens.plans import campaign, loading, merge
 from basketlens.session import checkpoint_root
 from basketlens.sources import export, feeds, store, textfiles
-from basketlens.sources.tables import FEED_SCHEMA, SCHEMAS, RetailTables, read_feed, read_tables, table_path
+from basketlens.sources.tables import FEED_SCHEMA, SCHEMAS, RetailTables, read_feed, read_price_history, read_tables, table_path
 from basketlens.streaming import ingest, metrics
 from basketlens.streaming import offers as stream_offers
 
@@ -326,6 +326,30 @@ def offer_cross_sell_pair_share(spark: SparkSession, root: str) -> DataFrame:
     return cross_sell.offer_cross_sell(_tables(spark, root), share_scope="pair")
 
 
+# Products and prices ----------------------------------------------------------
+
+def basket_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Products that sell together in at least five baskets."""
+    return baskets.basket_rules(_tables(spark, root).receipt_lines)
+
+
+def store_margin_dated(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly margin per store and group at the purchase prices in force."""
+    t = _tables(spark, root)
+    return costing.store_margin_dated(t.receipts, t.receipt_lines, t.products, read_price_history(spark, root))
+
+
+# Forecasts --------------------------------------------------------------------
+
+def churn_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Who will buy again within 90 days; the error of the last 90 days' forecast is stored beside it."""
+    folder = _job_folder(spark, "churn_forecast", root)
+    store.publish(forecast.churn_forecast(_tables(spark, root)), folder)
+    found = store.read_current(spark, folder)
+    store.publish(forecast.backtest_error(found), f"{folder}/_backtest")
+    return found
+
+
 # Segment reports ------------------------------------------------------------
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -380,6 +404,21 @@ def validate_all(spark: SparkSession, root: str, strict: bool = False) -> DataFr
     return stored
 
 
+def repair_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with repaired contacts, committed with a quarantine of the values that can't be repaired."""
+    people = _tables(spark, root).personal_info
+    folder = _job_folder(spark, "repair_contacts", root)
+    store.publish(contacts.rejected_contacts(people), f"{folder}/_quarantine")
+    store.publish(contacts.repair_contacts(people), folder)
+    return store.read_current(spark, folder)
+
+
+def reconcile_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts whose stored total doesn't match their lines."""
+    t = _tables(spark, root)
+    return quality.reconcile_receipts(t.receipts, t.receipt_lines)
+
+
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     return quality.assign_ids(_tables(spark, root).personal_info)
 

@@ -70,6 +70,14 @@ FEED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+PRICE_HISTORY_SCHEMA = T.StructType([
+    T.StructField("transaction_store_id", T.LongType()),
+    T.StructField("sku_id", T.LongType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("sku_purchase_price", PRICE),
+    T.StructField("sku_retail_price", PRICE),
+])
+
 # Tables in parent-first order: a table's foreign keys point only to tables
 # listed before it.
 LOAD_ORDER = [
@@ -131,3 +139,8 @@ def read_tables(spark: SparkSession, root: str) -> RetailTables:
 def read_feed(spark: SparkSession, root: str) -> DataFrame:
     """Read the log of raw text lines received from stores."""
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(root, "feed_lines"))
+
+
+def read_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Read the dated price list: every price a store has set for a SKU."""
+    return spark.read.schema(PRICE_HISTORY_SCHEMA).parquet(table_path(root, "price_history"))

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "personal_info", "cards", "sku_groups", "products", "store_prices", "receipts",
-    "receipt_lines", "analysis_date", "feed_lines",
+    "receipt_lines", "analysis_date", "feed_lines", "price_history",
 ]
 
 
