@@ -34,7 +34,9 @@ FIT_CHAINS = 1000
 
 def words_of(text: str | None) -> list[str]:
     """The text's runs of letters, in lower case."""
-    return LETTERS.findall((text or "").lower())
+    words = LETTERS.findall((text or "").lower())
+    # Some numbers, such as ½ and ², pass for letters in patterns.
+    return words if (text or "").isascii() else [w for w in words if any(map(str.isalpha, w))]
 
 
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -184,4 +184,4 @@ def pack_documents(
 
     fields = ", ".join(f"{name} {kind}" for name, kind in ranked.dtypes if name != "rank")
     placed = ranked.mapInArrow(place, f"{fields}, sequence_id long, offset long")
-    return placed.select(F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * keep_ids)
+    return placed.select(F.col("id").alias(id_col), F.col("piece").cast("int"), "start", "length", "ids_crc32", "sequence_id", "offset", *["ids"] * keep_ids)
