@@ -179,22 +179,9 @@ def _frequency_classes(bare: DataFrame, k: int) -> np.ndarray:
         from pyspark import TaskContext
 
         total = np.zeros(COUNTERS, np.uint32)
-        waiting: list[np.ndarray] = []
-
-        def add() -> None:
-            if waiting:
-                np.add(total, np.bincount(np.concatenate(waiting), minlength=COUNTERS).astype(np.uint32), out=total)
-                waiting.clear()
-
-        size = 0
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                waiting.append((_shingles(text, k) & np.uint64(COUNTERS - 1)).astype(np.int64))
-                size += len(waiting[-1])
-                if size > COUNTERS:
-                    add()
-                    size = 0
-        add()
+            for text in batch["text"]:
+                np.add.at(total, (_shingles(text.as_py(), k) & np.uint64(COUNTERS - 1)).astype(np.int64), np.uint32(1))
         if total.any():
             salt = TaskContext.get().partitionId() % 64
             yield pa.RecordBatch.from_pydict({
@@ -221,7 +208,7 @@ def _prefixes(k: int, similarity: int, rank):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, prints, firsts, parities, finer = [], [], [], [], []
-            for text in batch["text"].to_pylist():
+            for text in (x.as_py() for x in batch["text"]):
                 s = _shingles(text, k)
                 n = len(s)
                 order = (rank.value[s & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(60)) | (s >> np.uint64(4))
@@ -282,7 +269,7 @@ def _fragments(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints, fragments, pieces = [], [], []
-            for text in batch["text"].to_pylist():
+            for text in (x.as_py() for x in batch["text"]):
                 s = _shingles(text, k)
                 if not len(s):
                     continue
