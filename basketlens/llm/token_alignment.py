@@ -26,10 +26,10 @@ CHUNK = 50_000
 FANIN = 8
 
 # Bytes of texts that a worker aligns at a time, each of their different words once.
-BLOCK = 2_000_000
+BLOCK = 1_000_000
 
 # Different words whose groups a worker remembers.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 80_000
 
 # Rows of the table of counts up to which every executor gets it, with 3 numbers each.
 BROADCAST_PAIRS = 1_000_000
