@@ -314,8 +314,9 @@ def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            whole = [x and x.whole() for x in map(pickle.loads, batch["fragment"].to_pylist())]
-            yield pa.RecordBatch.from_pydict({"id": batch["id"], **_columns(whole)})
+            for i, made in enumerate(batch["fragment"]):  # one at a time, as these texts are long
+                found = pickle.loads(made.as_buffer())
+                yield pa.RecordBatch.from_pydict({"id": batch["id"].slice(i, 1), **_columns([found and found.whole()])})
 
     short = texts.where(~is_long).mapInArrow(align, f"{id_field}, {ALIGNED}")
     parts = durable(texts.where(is_long).withColumn("nth", F.monotonically_increasing_id()).mapInArrow(
