@@ -328,6 +328,8 @@ def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None
     made = parts.repartition("nth", "part").mapInArrow(fragments, schema)
     while last:
         made, last = made.groupBy("nth", F.floor(F.col("part") / FANIN).alias("_run")).applyInArrow(compose, schema), last // FANIN
+    # Stored before the last step, so that no task runs two Python workers at once.
+    made = durable(made)
     return short.unionByName(durable(made.mapInArrow(finish, f"{id_field}, {ALIGNED}"))).withColumnRenamed("id", id_col)
 
 
