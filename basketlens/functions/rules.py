@@ -35,6 +35,13 @@ CHECK_LABELS = ("Low", "Medium", "High")
 FREQUENCY_LABELS = ("Rarely", "Occasionally", "Often")
 CHURN_LABELS = ("Low", "Medium", "High")
 
+# The labels of each profile column in Russian, for mailings.
+RUSSIAN_LABELS = {
+    "customer_average_check_segment": {"High": "Высокий", "Medium": "Средний", "Low": "Низкий"},
+    "customer_frequency_segment": {"Often": "Часто", "Occasionally": "Средне", "Rarely": "Редко"},
+    "customer_churn_segment": {"High": "Высокая", "Medium": "Средняя", "Low": "Низкая"},
+}
+
 # Rank cut-offs: the top tenth and the next quarter of customers.
 TOP_SHARE_NUM, TOP_SHARE_DEN = 10, 1          # 10 * rank <= N
 MIDDLE_SHARE_NUM, MIDDLE_SHARE_DEN = 100, 35  # 100 * rank <= 35 * N
@@ -57,6 +64,14 @@ def churn_label(rate: Column) -> Column:
             .otherwise(F.lit(CHURN_LABELS[2])))
 
 
+def translated_label(label: Column, names: dict[str, str]) -> Column:
+    """``label`` under its name in ``names``; a label without one stays, as does NULL."""
+    if not names:
+        return label
+    pairs = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    return F.coalesce(F.try_element_at(pairs, label), label)
+
+
 def label_index(label: Column, labels: tuple[str, str, str]) -> Column:
     return (F.when(label == labels[0], F.lit(0))
             .when(label == labels[1], F.lit(1))

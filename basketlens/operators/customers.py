@@ -92,9 +92,15 @@ def customer_summary(tables: RetailTables, grain: str = "transaction",
     return visit_summary(customer_visits(tables, grain), moment)
 
 
-def customers(tables: RetailTables, grain: str = "transaction") -> DataFrame:
-    """The customer profile; ``grain="line"`` weighs each receipt by its line count."""
-    return profile_from_summary(customer_summary(tables, grain))
+def customers(tables: RetailTables, grain: str = "transaction",
+              labels: dict[str, dict[str, str]] | None = None) -> DataFrame:
+    """The customer profile; ``grain="line"`` weighs each receipt by its line count.
+
+    ``labels`` renames segment labels: for each label column a mapping from the
+    English labels, such as ``rules.RUSSIAN_LABELS``. Segment numbers stay.
+    """
+    profile = profile_from_summary(customer_summary(tables, grain))
+    return profile.withColumns({c: rules.translated_label(F.col(c), names) for c, names in (labels or {}).items()})
 
 
 def primary_store_by_loyalty(visits: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.time import whole_days
 from basketlens.operators.history import PAIR, group_frequency, named_pairs, receipt_groups
-from basketlens.operators.ordering import DAY, previous_instant, running_total, with_day
+from basketlens.operators.ordering import DAY, first_n_per_key, previous_instant, running_total, with_day
 from basketlens.operators.reuse import materialize
 
 GRAINS = ("transaction", "line")
@@ -54,9 +54,14 @@ class MarginOverWindow:
 
 @dataclass(frozen=True)
 class MarginLastN:
-    """Margin over the chain's newest ``n`` window receipts, all customers together."""
+    """Margin over the newest ``n`` window receipts.
+
+    They are the chain's, all customers together, or with ``scope="pair"`` those
+    in which the customer bought the group.
+    """
 
     n: int = 1000
+    scope: str = "chain"
 
 
 MarginRule = MarginByPeriod | MarginOverWindow | MarginLastN
@@ -80,6 +85,14 @@ def chain_newest_receipts(facts: DataFrame, n: int) -> DataFrame:
             .limit(n).select("transaction_id"))
 
 
+def pair_newest_receipts(receipts: DataFrame, n: int) -> DataFrame:
+    """Each pair's rows of ``pair_receipts`` on its newest ``n`` receipts (time desc, then id desc)."""
+    if n < 0:
+        raise ValueError("n must be >= 0")
+    order = [F.col("transaction_datetime").desc(), F.col("transaction_id").desc()]
+    return first_n_per_key(receipts, PAIR, order, n).drop("_pos")
+
+
 def _margin_flag(receipts: DataFrame, facts: DataFrame, fin: dt.datetime, rule: MarginRule) -> DataFrame:
     ts = F.col("transaction_datetime")
     if isinstance(rule, MarginByPeriod):
@@ -90,8 +103,14 @@ def _margin_flag(receipts: DataFrame, facts: DataFrame, fin: dt.datetime, rule:
             return receipts.withColumn("_in_margin", F.lit(True))
         return receipts.withColumn("_in_margin", ts >= F.lit(rule.start).cast("timestamp_ntz"))
     if isinstance(rule, MarginLastN):
-        kept = chain_newest_receipts(facts, rule.n).withColumn("_in_margin", F.lit(True))
-        return (receipts.join(kept, "transaction_id", "left")
+        if rule.scope not in ("chain", "pair"):
+            raise ValueError(f"unknown margin scope {rule.scope!r}")
+        if rule.scope == "chain":
+            kept, keys = chain_newest_receipts(facts, rule.n), ["transaction_id"]
+        else:
+            keys = [*PAIR, "transaction_id"]
+            kept = pair_newest_receipts(receipts, rule.n).select(*keys)
+        return (receipts.join(kept.withColumn("_in_margin", F.lit(True)), keys, "left")
                 .withColumn("_in_margin", F.coalesce(F.col("_in_margin"), F.lit(False))))
     raise ValueError(f"unknown margin rule {rule!r}")
 
@@ -144,6 +163,34 @@ def pair_summary(facts: DataFrame, fin: dt.datetime, grain: str = "transaction",
     )
 
 
+def margin_trend(window: DataFrame, n: int = 10) -> DataFrame:
+    """Margin of each pair's newest ``n`` purchases beside that of its earlier ones.
+
+    ``margin_change`` is the difference of the margins per purchase. Pairs with at
+    most ``n`` purchases have no earlier margin and no change. The earlier part
+    is the pair's total less its recent part, so a pair's purchases are never
+    sorted as a whole: each task passes on at most ``n`` of them.
+    """
+    if n < 1:
+        raise ValueError("n must be >= 1")
+    receipts = materialize(named_pairs(receipt_groups(window)).select(
+        *PAIR, "transaction_id", "transaction_datetime", "paid", "cost"))
+
+    def totals(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.groupBy(*PAIR).agg(
+            F.count(F.lit(1)).alias(f"{prefix}_purchases"),
+            _margin(F.sum("paid"), F.sum("cost")).alias(f"{prefix}_margin"))
+
+    both = totals(receipts, "all").join(totals(pair_newest_receipts(receipts, n), "recent"), PAIR)
+    earlier = F.col("all_purchases") - F.col("recent_purchases")
+    margin = F.when(earlier > 0, (F.col("all_margin") - F.col("recent_margin")).cast("decimal(38,23)"))
+    per_purchase = lambda total, count: total.cast("double") / count.cast("double")
+    return both.select(
+        *PAIR, "recent_purchases", "recent_margin", earlier.alias("earlier_purchases"), margin.alias("earlier_margin"),
+        F.when(earlier > 0, per_purchase(F.col("recent_margin"), F.col("recent_purchases")) - per_purchase(margin, earlier))
+        .alias("margin_change"))
+
+
 def customer_visit_counts(facts: DataFrame, grain: str = "transaction") -> DataFrame:
     """(customer_id, transaction_datetime, w, cum): visits at each instant and the running count.
 

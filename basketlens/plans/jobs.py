@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from basketlens.operators import basis, baskets, contacts, costing, cross_sell, customers as cust, forecast, \
-    groups as grp, history, offers, quality, segments, windows
+from basketlens.operators import backtest, basis, baskets, contacts, costing, cross_sell, customers as cust, forecast, \
+    groups as grp, history, mailing, offers, quality, segments, windows
 from basketlens.operators.groups import MarginLastN
+from basketlens.operators.reuse import materialize
 from basketlens.plans import campaign, loading, merge
 from basketlens.session import checkpoint_root
 from basketlens.sources import export, feeds, store, textfiles
@@ -150,6 +151,12 @@ def group_margin_last_n(spark: SparkSession, root: str) -> DataFrame:
     return grp.pair_summary(history.receipt_groups(window), fin, margin=MarginLastN(1000)).select(*history.PAIR, "group_margin")
 
 
+def group_margin_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Margin of each pair's newest ten purchases beside that of its earlier ones."""
+    window, _ = _default_window(_tables(spark, root))
+    return grp.margin_trend(window)
+
+
 def group_discount_share(spark: SparkSession, root: str) -> DataFrame:
     window, fin = _default_window(_tables(spark, root))
     return grp.pair_summary(history.receipt_groups(window), fin).select(*history.PAIR, "group_discount_share")
@@ -533,6 +540,21 @@ def personal_offers_all(spark: SparkSession, root: str) -> DataFrame:
     return store.read_current(spark, folder)
 
 
+def campaign_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What customers did in the half year after the average-check offers made before it."""
+    return backtest.campaign_backtest(_tables(spark, root))
+
+
+def campaign_mailing(spark: SparkSession, root: str) -> DataFrame:
+    """The mailing list, committed as one dataset version; customers left out are stored beside it with the reason."""
+    t = _tables(spark, root)
+    folder = _job_folder(spark, "campaign_mailing", root)
+    found = materialize(campaign.personal_offers(t))
+    store.publish(mailing.unreachable_customers(found, t.personal_info), f"{folder}/_left_out")
+    store.publish(mailing.campaign_mailing(found, t.personal_info, cust.customers(t)), folder)
+    return store.read_current(spark, folder)
+
+
 def snapshot_window(spark: SparkSession, root: str) -> DataFrame:
     return campaign.snapshot_window(_tables(spark, root), folder=_job_folder(spark, "snapshot_window", root))
 
