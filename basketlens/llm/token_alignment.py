@@ -26,7 +26,7 @@ CHUNK = 50_000
 FANIN = 8
 
 # Bytes of texts that a worker aligns at a time, each of their different words once.
-BLOCK = 1_000_000
+BLOCK = 400_000
 
 # Different words whose groups a worker remembers.
 KNOWN_WORDS = 80_000
@@ -280,6 +280,7 @@ def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None
             cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
             for part in (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:])):
                 yield pa.RecordBatch.from_pydict({"id": part["id"], **_columns(words.align(part["text"]))})
+                pa.default_memory_pool().release_unused()  # workers keep what they once took
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = aligner(a_file, b_file)
