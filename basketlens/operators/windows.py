@@ -37,7 +37,8 @@ Window = Period | LastN
 def lines_in_period(lines: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
     """Rows with ``start <= transaction_datetime <= end``; reversed bounds give no rows.
 
-    Bounds are literals, so the filter reaches the Parquet scan of receipts.
+    The filter runs once repeated receipts are merged: an id stored with differing
+    times must be seen whole to be left out.
     """
     ts = F.col("transaction_datetime")
     if start is not None and end is not None and start > end:

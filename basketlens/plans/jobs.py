@@ -526,9 +526,7 @@ def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
 def append_receipt_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines with the received line files applied once; a second run adds nothing."""
     t = _tables(spark, root)
-    folder = _job_folder(spark, "append_receipt_lines", root)
-    merge.apply_line_files(t.receipt_lines, _feed(spark, root), folder)
-    return store.read_current(spark, folder).select(*t.receipt_lines.columns)
+    return merge.apply_line_files(t.receipt_lines, _feed(spark, root), _job_folder(spark, "append_receipt_lines", root))
 
 
 # Campaign and snapshots -----------------------------------------------------

@@ -9,12 +9,14 @@ same feed changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.sources import feeds, store
 from basketlens.sources.tables import SCHEMAS
 
+# What tells one received copy of a file from others.
+COPY = ["file_name", "received_at"]
 ARRIVAL_ORDER = ("received_at", "file_name", "line_no")
 
 
@@ -54,29 +56,37 @@ def write_merge(merged: DataFrame, parsed: DataFrame, folder: str) -> int:
     return store.publish(merged, folder)
 
 
-def apply_line_files(receipt_lines: DataFrame, feed: DataFrame, folder: str) -> int:
-    """Append new line files to the versioned lines table in ``folder`` exactly once.
+def apply_line_files(receipt_lines: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
+    """``receipt_lines`` plus the lines of every line file received so far, each file once.
 
-    The files applied so far are recorded in ``<folder>/_applied`` (file name
-    and received time). A file copy already recorded is skipped, and a newer
-    copy of an applied file replaces the older copy's rows, so rerunning
-    with the same feed adds nothing.
+    A run stores only the files that are new to it, as one version of
+    ``<folder>/received``: their lines with file name and received time, and for a
+    file without any valid line a row of NULLs, so that it counts as applied
+    too. A later copy of a file replaces the earlier one. ``receipt_lines`` itself is
+    read anew by each run and never copied.
     """
     spark = receipt_lines.sparkSession
-    applied = store.read_current(spark, f"{folder.rstrip('/')}/_applied")
-    current = store.read_current(spark, folder)
+    folder = folder.rstrip("/")
+    columns = SCHEMAS["receipt_lines"].fieldNames()
     parsed = feeds.parse_line_files(feed)
-    new_rows = feeds.accepted(parsed)
-    if applied is not None:
-        new_rows = new_rows.join(applied, ["file_name", "received_at"], "left_anti")
-    base = current if current is not None else receipt_lines.withColumn(
-        "file_name", F.lit(None).cast("string")).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-    superseded = new_rows.select("file_name").distinct()
-    kept = base.join(superseded, base["file_name"].eqNullSafe(superseded["file_name"]), "left_anti")
-    cols = [*SCHEMAS["receipt_lines"].fieldNames(), "file_name", "received_at"]
-    merged = kept.select(*cols).unionByName(new_rows.select(*cols))
-    files = merged.where(F.col("file_name").isNotNull()).select("file_name", "received_at").distinct()
-    store.publish(feeds.rejected(parsed), f"{folder.rstrip('/')}/_quarantine")
-    version = store.publish(merged, folder)
-    store.publish(files, f"{folder.rstrip('/')}/_applied")
-    return version
+    files = feeds.of_kind(feed, "lines/").groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    received = _received(spark, folder)
+    if received is not None:
+        applied = received.groupBy("file_name").agg(F.max("received_at").alias("_applied_at"))
+        files = (files.join(applied, "file_name", "left")
+                 .where(F.col("_applied_at").isNull() | (F.col("received_at") > F.col("_applied_at"))).select(*COPY))
+    if not files.isEmpty():
+        store.publish(feeds.rejected(parsed), f"{folder}/_quarantine")
+        store.publish(files.join(feeds.accepted(parsed), COPY, "left").select(*COPY, *columns), f"{folder}/received")
+        received = _received(spark, folder)
+    if received is None:
+        return receipt_lines
+    newest = received.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    added = received.where(F.col("transaction_id").isNotNull()).join(newest, COPY, "left_semi")
+    return receipt_lines.unionByName(added.select(*columns))
+
+
+def _received(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Rows of all stored versions of received lines, or None if there are none."""
+    versions = store.committed_versions(spark, f"{folder}/received")
+    return spark.read.parquet(*(store.version_path(f"{folder}/received", v) for v in versions)) if versions else None

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from basketlens.functions.time import fractional_days, whole_days
 from basketlens.operators.customers import visit_summary
 from basketlens.operators.offers import eligible_groups
-from basketlens.plans import jobs
+from basketlens.plans import jobs, merge
 from basketlens.sources import feeds
+from basketlens.sources.tables import SCHEMAS
 
 
 @pytest.fixture
@@ -57,6 +58,32 @@ def test_received_lines_are_added_once(spark, small_dir):
     assert jobs.append_receipt_lines(spark, small_dir).count() == jobs.append_receipt_lines(spark, small_dir).count()
 
 
+def test_received_lines_join_the_present_table(spark, tables):
+    run = lambda: jobs.append_receipt_lines(spark, str(tables)).count()
+    stored = lambda: spark.read.parquet(str(tables / "receipt_lines.parquet")).count()
+    received = run() - stored()
+    as_folder(spark, tables, "receipt_lines", 50)
+    spark.catalog.refreshByPath(str(tables))
+    assert received > 0 and run() == stored() + received
+
+
+def test_later_copies_replace_received_lines(spark, tmp_path):
+    stored = spark.createDataFrame([], SCHEMAS["receipt_lines"])
+
+    def run(*files):
+        rows = [(name, dt.datetime(2024, 1, day), n, line) for name, day, lines in files for n, line in enumerate(lines)]
+        found = merge.apply_line_files(stored, spark.createDataFrame(rows, FEED), str(tmp_path / "lines"))
+        return sorted(r["transaction_id"] for r in found.collect())
+
+    line = lambda receipt: f"{receipt}\t10\t1.0\t5.0\t5.0\t0.0"
+    first = ("lines/a", 1, [line(1), line(1), "broken"]), ("lines/b", 1, [line(2)])
+    assert run(*first) == run(*first) == [1, 1, 2]
+    assert run(("lines/c", 2, [line(3)])) == [1, 1, 2, 3]  # earlier files needn't be sent again
+    assert run(("lines/a", 2, [""])) == [2, 3]
+    assert run(*first, ("lines/b", 3, ["broken"])) == [3]  # an older copy doesn't come back
+    assert run(("lines/a", 4, [line(4)])) == [3, 4]
+
+
 FEED = "file_name string, received_at timestamp_ntz, line_no long, line string"
 
 
