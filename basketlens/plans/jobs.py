@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-from basketlens.operators import backtest, basis, baskets, contacts, costing, cross_sell, customers as cust, forecast, \
-    groups as grp, history, mailing, offers, quality, segments, windows
+from basketlens.operators import backtest, basis, baskets, cohorts, contacts, costing, cross_sell, customers as cust, demand, forecast, \
+    groups as grp, history, households as homes, mailing, offers, price_response as pricing, quality, segments, windows
 from basketlens.operators.groups import MarginLastN
 from basketlens.operators.reuse import materialize
-from basketlens.plans import campaign, loading, merge
+from basketlens.plans import campaign, forgetting, loading, merge
 from basketlens.session import checkpoint_root
 from basketlens.sources import export, feeds, store, textfiles
 from basketlens.sources.tables import FEED_SCHEMA, SCHEMAS, RetailTables, read_feed, read_price_history, read_tables, table_path
@@ -346,8 +346,24 @@ def store_margin_dated(spark: SparkSession, root: str) -> DataFrame:
     return costing.store_margin_dated(t.receipts, t.receipt_lines, t.products, read_price_history(spark, root))
 
 
+def price_response(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold in the four weeks before and after lasting price changes."""
+    t = _tables(spark, root)
+    return pricing.price_response(t.receipts, t.receipt_lines, t.products, read_price_history(spark, root), t.analysis_moment())
+
+
 # Forecasts --------------------------------------------------------------------
 
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """What each store will sell of each group in the next four weeks; the error over the last four is stored beside it."""
+    t = _tables(spark, root)
+    folder = _job_folder(spark, "demand_forecast", root)
+    store.publish(demand.demand_forecast(t.receipts, t.receipt_lines, t.products, t.analysis_moment()), folder)
+    found = store.read_current(spark, folder)
+    store.publish(demand.backtest_error(found), f"{folder}/_backtest")
+    return found.drop("previous_units")
+
+
 def churn_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Who will buy again within 90 days; the error of the last 90 days' forecast is stored beside it."""
     folder = _job_folder(spark, "churn_forecast", root)
@@ -357,6 +373,23 @@ def churn_forecast(spark: SparkSession, root: str) -> DataFrame:
     return found
 
 
+# Customer reports -----------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first month still buy in later months."""
+    return cohorts.cohort_retention(_tables(spark, root))
+
+
+def households(spark: SparkSession, root: str) -> DataFrame:
+    """Customers grouped by shared e-mails and phones."""
+    return homes.households(_tables(spark, root).personal_info)
+
+
+def forget_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the customer tables anew without customers whose last receipt is three years old."""
+    return forgetting.forget_customers(_tables(spark, root), read_feed(spark, root), _job_folder(spark, "forget_customers", root))
+
+
 # Segment reports ------------------------------------------------------------
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:
