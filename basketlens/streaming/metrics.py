@@ -5,7 +5,7 @@ state store, each receipt's row count and the min, max and non-NULL count of
 every column, which is enough to tell an exact repeat (counted once) from an
 id stored with conflicting values (left out), even when the conflicting row
 arrives much later. Each micro-batch's changed receipts are appended, tagged
-with the batch id and with every customer whose card they name, to a table
+with the batch id and with the customer whose card they named first, to a table
 partitioned by customer bucket; only the touched buckets are recomputed and
 committed as a new version. Rerunning a batch after a restart appends
 identical rows under the same batch id, which the "latest batch wins" read
@@ -24,11 +24,16 @@ RECEIPT_COLUMNS = ["customer_card_id", "transaction_summ", "transaction_datetime
 
 
 def receipt_state(receipts: DataFrame) -> DataFrame:
-    """Per transaction_id: row count and min/max/non-NULL count of each column (batch or stream)."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    """Per transaction_id: row count, min/max/non-NULL count of each column, and the card seen first (batch or stream).
+
+    In a stream the current time is that of the micro-batch. A receipt can only
+    have counted for the owner of its first card, so that is the one customer to
+    correct when other cards turn up later, however many.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows"), F.min_by("customer_card_id", "_seen").alias("first_card")]
     for c in RECEIPT_COLUMNS:
         aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"), F.count(c).alias(f"n_{c}")]
-    return receipts.groupBy("transaction_id").agg(*aggs)
+    return receipts.withColumn("_seen", F.current_timestamp()).groupBy("transaction_id").agg(*aggs)
 
 
 def consistent_receipts(state: DataFrame) -> DataFrame:
@@ -65,21 +70,17 @@ def start_customer_metrics(receipts_stream: DataFrame, owners: DataFrame, state_
                            available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Start the stream; ``owners`` is the static (customer_card_id, customer_id) of kept cards.
 
-    Each micro-batch appends the changed receipt states, tagged with every
-    customer whose card they name, to a table partitioned by customer bucket,
+    Each micro-batch appends the changed receipt states, tagged with the customer
+    whose card they named first, to a table partitioned by customer bucket,
     and recomputes only the buckets it touched; each bucket's metrics are a
     versioned dataset, so a batch costs its buckets, not the whole history.
     """
     base = state_dir.rstrip("/")
-    owner_of = owners.select("customer_card_id", "customer_id")
+    owner_of = owners.select(F.col("customer_card_id").alias("first_card"), "customer_id").distinct()
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        named = changed.select("transaction_id", F.explode(F.array_distinct(F.array(
-            "lo_customer_card_id", "hi_customer_card_id"))).alias("customer_card_id")).where(
-            F.col("customer_card_id").isNotNull())
-        tagged = (changed.join(named.join(owner_of, "customer_card_id").select("transaction_id", "customer_id")
-                               .distinct(), "transaction_id")
+        tagged = (changed.join(owner_of, "first_card").drop("first_card")
                   .withColumn("bucket", _bucket(buckets=buckets)).withColumn("batch_id", F.lit(batch_id)))
         tagged.write.mode("append").partitionBy("bucket").parquet(f"{base}/receipts")
         # At most ``buckets`` small rows reach the driver.

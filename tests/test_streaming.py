@@ -2,6 +2,7 @@
 
 import os
 
+from builders import T0, tables
 from pyspark.sql import functions as F
 
 from basketlens.operators import basis
@@ -46,3 +47,18 @@ def test_customer_metrics_stream_counts_repeats_once(spark, small_dir, tmp_path)
     got = metrics.current_metrics(spark, state)
     expected = metrics.customer_metrics(basis.consistent_rows(t.receipts, "transaction_id"), basis.card_owners(t))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_receipt_with_three_cards_counts_for_nobody(spark, tmp_path):
+    people = [(i, "Anna", "Smith", None, None) for i in (1, 2, 3)]
+    first = [(1, 200, 10, T0, 1), (2, 200, 7, T0, 1), (3, 300, 5, T0, 1)]
+    # The first receipt comes again with a smaller and a larger card, the second one as it was.
+    later = [(1, 100, 10, T0, 1), (1, 300, 10, T0, 1), (2, 200, 7, T0, 1)]
+    state, src = str(tmp_path / "state"), str(tmp_path / "receipts")
+    visits = []
+    for rows in (first, later):
+        t = tables(spark, personal=people, cards=[(100, 1), (200, 2), (300, 3)], receipts=rows)
+        t.receipts.coalesce(1).write.mode("append").parquet(src)
+        metrics.start_customer_metrics(spark.readStream.schema(SCHEMAS["receipts"]).parquet(src), basis.card_owners(t), state).awaitTermination()
+        visits.append({r["customer_id"]: (r["visits"], r["total_summ"]) for r in metrics.current_metrics(spark, state).collect()})
+    assert visits == [{2: (2, 17), 3: (1, 5)}, {2: (1, 7), 3: (1, 5)}]
