@@ -9,6 +9,7 @@ those the customer's highest-affinity groups win.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from basketlens.functions.time import whole_days
 from basketlens.operators.basis import sales_lines
 from basketlens.operators.customers import customer_summary
-from basketlens.operators.groups import MarginLastN, MarginOverWindow, group_metrics, window_facts
-from basketlens.operators.history import PAIR
+from basketlens.operators.groups import MarginLastN, MarginOverWindow, customer_facts, group_metrics, with_visits
+from basketlens.operators.history import PAIR, receipt_groups
 from basketlens.operators.windows import clamp_period, lines_in_period, lines_last_n
 from basketlens.sources.tables import RetailTables
 
@@ -32,6 +33,11 @@ def default_groups(tables: RetailTables) -> DataFrame:
     return group_metrics(window, fin)
 
 
+def _check_target(total: Column, receipts: Column, avg_coeff: Decimal | str) -> Column:
+    measure = F.round(total * F.lit(Decimal(str(avg_coeff))) / receipts.cast("decimal(20,0)"), 4)
+    return measure.cast("decimal(38,4)")
+
+
 def target_average_check(facts: DataFrame, avg_coeff: Decimal | str = Decimal("1.15")) -> DataFrame:
     """Mean receipt amount over the customer's window receipts x ``avg_coeff``, to 4 places.
 
@@ -39,12 +45,19 @@ def target_average_check(facts: DataFrame, avg_coeff: Decimal | str = Decimal("1
     once. The sum is exact; the coefficient is an exact decimal; rounding is
     half away from zero.
     """
-    coeff = F.lit(Decimal(str(avg_coeff)))
     receipts = facts.select("customer_id", "transaction_id", "transaction_summ").distinct()
     per_customer = receipts.groupBy("customer_id").agg(
         F.sum("transaction_summ").alias("_summ"), F.count(F.lit(1)).alias("_n"))
-    measure = F.round(F.col("_summ") * coeff / F.col("_n").cast("decimal(20,0)"), 4)
-    return per_customer.select("customer_id", measure.cast("decimal(38,4)").alias("required_check_measure"))
+    return per_customer.select(
+        "customer_id", _check_target(F.col("_summ"), F.col("_n"), avg_coeff).alias("required_check_measure"))
+
+
+def _with_check_target(facts: DataFrame, avg_coeff: Decimal | str) -> DataFrame:
+    """Add the customer's ``target_average_check`` to each row of ``with_visits``."""
+    customer = Window.partitionBy("customer_id")
+    receipt = F.col("_first_row")
+    return facts.withColumn("required_check_measure", _check_target(
+        F.sum(F.when(receipt, F.col("transaction_summ"))).over(customer), F.count_if(receipt).over(customer), avg_coeff))
 
 
 def eligible_groups(groups: DataFrame, sku_groups: DataFrame, max_churn_ind: float = 3,
@@ -70,11 +83,12 @@ def offer_discount_depth(groups: DataFrame) -> DataFrame:
 
 
 def reward_groups(groups: DataFrame, sku_groups: DataFrame, max_churn_ind: float = 3,
-                  max_disc_share: float = 70, allow_share: float = 30) -> DataFrame:
+                  max_disc_share: float = 70, allow_share: float = 30, carried: Sequence[str] = ()) -> DataFrame:
     """Each customer's eligible group(s) of highest rounded affinity whose margin funds the discount.
 
     The margin test compares money with percentage points by design of the
     offer rule; a NULL margin fails it. Ties on the rounded affinity are kept.
+    ``carried`` columns of ``groups`` stay in the result.
     """
     depth = discount_depth(F.col("group_minimum_discount"))
     funded = F.round(F.col("group_margin") * F.lit(Decimal(str(allow_share))) / 100, 4) > depth
@@ -87,7 +101,7 @@ def reward_groups(groups: DataFrame, sku_groups: DataFrame, max_churn_ind: float
     best = F.max("_aff").over(Window.partitionBy("customer_id"))
     return (candidates.withColumn("_best", best).where(F.col("_aff") == F.col("_best"))
             .select("customer_id", "group_id", "group_name", F.col("_aff").alias("group_affinity_index"),
-                    "offer_discount_depth"))
+                    "offer_discount_depth", *carried))
 
 
 def _check_arguments(start: dt.datetime | None, end: dt.datetime | None, tr_num: int) -> None:
@@ -121,11 +135,13 @@ def offer_average_check(tables: RetailTables, window_kind: str = "period",
         raise ValueError(f"unknown window kind {window_kind!r}")
     if margin_cap is not None:
         margin = MarginLastN(margin_cap)
-    facts = window_facts(window)
-    groups = group_metrics(None, fin, margin=margin, facts=facts)
-    rewards = reward_groups(groups, tables.sku_groups, max_churn_ind, max_disc_share, allow_share)
-    return (target_average_check(facts, avg_coeff).join(rewards, "customer_id")
-            .select(*OFFER_COLUMNS))
+    # The newest receipts of each customer already lie together.
+    carried = ["transaction_summ"]
+    facts = customer_facts(window, carried) if window_kind == "period" else receipt_groups(window, carried)
+    groups = group_metrics(None, fin, margin=margin, facts=_with_check_target(with_visits(facts), avg_coeff),
+                           more={"required_check_measure": F.max("required_check_measure")})
+    return reward_groups(groups, tables.sku_groups, max_churn_ind, max_disc_share, allow_share,
+                         carried=["required_check_measure"]).select(*OFFER_COLUMNS)
 
 
 def target_transaction_count(tables: RetailTables, start: dt.datetime = dt.datetime(2024, 7, 1),
