@@ -6,8 +6,9 @@ least one purchase at the customer's primary store. Per customer the first
 the offered SKU is the one the customer already bought there with the largest
 unit margin, and the discount must be fundable from that margin.
 
-The priced lines are first reduced to one row per (customer, group, store,
-SKU) with counts and extreme margins; every later step works on those rows.
+One pass over each customer's lines finds the candidates and reduces their
+purchases to one row per (customer, group, store, SKU) with counts and extreme
+margins; every later step works on those few rows.
 """
 
 from __future__ import annotations
@@ -17,43 +18,69 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.basis import priced_lines
-from basketlens.operators.customers import customer_summary
-from basketlens.operators.history import PAIR
-from basketlens.operators.offers import default_groups
+from basketlens.operators.basis import customer_lines, priced_catalog
+from basketlens.operators.groups import pair_indices, with_gap_deviation, with_visits
+from basketlens.operators.history import PAIR, line_discount_rate, named_pairs
 from basketlens.operators.reuse import materialize
 from basketlens.sources.tables import RetailTables
 
 
-def sku_counts(tables: RetailTables) -> DataFrame:
-    """Priced lines reduced to (customer, group, store, SKU): rows, largest unit margin,
-    and the largest fundable share (retail - purchase) / retail over rows with retail > 0."""
-    margin = F.col("sku_retail_price") - F.col("sku_purchase_price")
-    return (priced_lines(tables).where(F.col("group_id").isNotNull())
-            .groupBy(*PAIR, "transaction_store_id", "sku_id")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.max(margin).alias("max_margin"),
-                 F.max(F.when(F.col("sku_retail_price") > 0, margin / F.col("sku_retail_price")))
-                 .alias("max_margin_ratio")))
-
-
-def candidate_groups(tables: RetailTables, max_churn_index: float = 3, max_stability_index: float = 0.5,
-                     groups: DataFrame | None = None,
-                     counts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Pairs passing the churn and stability limits with a purchase at the primary store.
+def _purchases(tables: RetailTables) -> DataFrame:
+    """(customer, receipt, group) rows of the priced lines with their SKUs, and the customer's primary store.
 
-    Returns the candidate pairs and the SKU counts at each customer's primary store.
+    One shuffle brings all of a customer's lines together. Lines without a price
+    come along until the primary store is known, since their receipts are visits too.
+    """
+    rate = F.when(F.col("sku_discount") > 0, line_discount_rate())
+    lines = customer_lines(tables).select(
+        "customer_id", "transaction_id", "transaction_datetime", "transaction_store_id", "sku_id", rate.alias("_rate"))
+    margin = F.col("sku_retail_price") - F.col("sku_purchase_price")
+    prices = priced_catalog(tables).select(
+        "transaction_store_id", "sku_id", "group_id", F.lit(True).alias("_priced"), margin.alias("margin"),
+        F.when(F.col("sku_retail_price") > 0, margin / F.col("sku_retail_price")).alias("margin_ratio"))
+    newest = F.max(F.struct("transaction_datetime", "transaction_store_id")).over(Window.partitionBy("customer_id"))
+    return (lines.join(prices, ["transaction_store_id", "sku_id"], "left").repartition("customer_id")
+            .groupBy("customer_id", "transaction_datetime", "transaction_id", "transaction_store_id", "group_id", "_priced")
+            .agg(F.min("_rate").alias("min_pos_rate"),
+                 F.collect_list(F.struct("sku_id", "margin", "margin_ratio")).alias("skus"))
+            .withColumn("at_primary", F.col("transaction_store_id") == newest["transaction_store_id"])
+            .where(F.col("_priced")))
+
+
+def candidate_skus(tables: RetailTables, max_churn_index: float = 3, max_stability_index: float = 0.5) -> DataFrame:
+    """What was bought of each candidate pair: a row for each (customer, group, store, SKU).
+
+    ``rows`` counts the priced lines; ``max_margin`` is the largest unit margin and
+    ``max_margin_ratio`` the largest fundable share (retail - purchase) / retail over
+    rows with retail > 0. Churn, stability, affinity and the smallest discount
+    are those of the default ``group_metrics``, up to the analysis date; purchases
+    count whatever their date.
     """
-    groups = groups if groups is not None else default_groups(tables)
-    counts = counts if counts is not None else sku_counts(tables)
-    primary = customer_summary(tables).select("customer_id", F.col("customer_primary_store")
-                                              .alias("transaction_store_id"))
-    at_primary = counts.join(primary, ["customer_id", "transaction_store_id"], "left_semi")
-    present = at_primary.select(*PAIR).distinct()
-    return (groups.where((F.col("group_churn_rate") <= F.lit(float(max_churn_index)))
-                         & (F.col("group_stability_index") < F.lit(float(max_stability_index))))
-            .join(present, PAIR)
-            .select(*PAIR, "group_affinity_index", "group_minimum_discount")), at_primary
+    fin = tables.analysis_moment()
+    ts, pair = F.col("transaction_datetime"), Window.partitionBy(*PAIR)
+    seen = ts <= F.lit(fin).cast("timestamp_ntz")
+    totals = {
+        "_first": F.min(F.when(seen, ts)), "_last": F.max(F.when(seen, ts)), "_n": F.count_if(seen),
+        "_upto_last": F.max(F.when(seen, F.col("_upto"))), "_before_first": F.min(F.when(seen, F.col("_before"))),
+        "_total": F.sum(F.when(seen, F.col("_deviation"))),
+        "_min_rate": F.min(F.when(seen, F.col("min_pos_rate"))), "_present": F.max("at_primary"),
+    }
+    rows = with_gap_deviation(named_pairs(with_visits(_purchases(tables))), until=fin).withColumns(
+        {name: total.over(pair) for name, total in totals.items()})
+    churn, stability, affinity = pair_indices(F.col("_first"), F.col("_last"), F.col("_n"),
+                                              F.col("_upto_last") - F.col("_before_first"), F.col("_total"), fin)
+    metrics = {"group_affinity_index": affinity, "group_minimum_discount": F.coalesce(F.col("_min_rate"), F.lit(0).cast("decimal(38,18)"))}
+    return (rows.where(F.col("_present") & (F.col("_n") > 0) & (churn <= F.lit(float(max_churn_index)))
+                       & (stability < F.lit(float(max_stability_index))))
+            .select(*PAIR, "transaction_store_id", "at_primary", *(c.alias(name) for name, c in metrics.items()), F.inline("skus"))
+            .groupBy(*PAIR, "transaction_store_id", "sku_id", "at_primary", *metrics)
+            .agg(F.count(F.lit(1)).alias("rows"), F.max("margin").alias("max_margin"),
+                 F.max("margin_ratio").alias("max_margin_ratio")))
+
+
+def candidate_groups(skus: DataFrame) -> DataFrame:
+    """The pairs of ``candidate_skus``: low churn, irregular purchases and one at the primary store."""
+    return skus.select(*PAIR, "group_affinity_index", "group_minimum_discount").distinct()
 
 
 def rank_candidates(candidates: DataFrame, count_groups: int = 5, rank_by: str = "group_id") -> DataFrame:
@@ -120,12 +147,9 @@ def cross_sell_discount(rows: DataFrame, allow_margin_share: float = 30) -> Data
 
 def cross_sell_parts(tables: RetailTables, max_churn_index: float = 3,
                      max_stability_index: float = 0.5) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Candidate pairs, their best SKUs and the per-(pair, store, SKU) counts."""
-    counts = materialize(sku_counts(tables))
-    candidates, at_primary = candidate_groups(tables, max_churn_index, max_stability_index, counts=counts)
-    candidates = materialize(candidates)
-    best = materialize(best_skus(at_primary.join(candidates.select(*PAIR), PAIR, "left_semi"), tables.products))
-    return candidates, best, counts
+    """Candidate pairs, their best SKUs and their ``candidate_skus``."""
+    skus = materialize(candidate_skus(tables, max_churn_index, max_stability_index))
+    return candidate_groups(skus), best_skus(skus.where(F.col("at_primary")), tables.products), skus
 
 
 def offer_cross_sell(tables: RetailTables, count_groups: int = 5, max_churn_index: float = 3,

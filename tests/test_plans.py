@@ -1,5 +1,7 @@
 """Plan checks: no Python evaluation and no Cartesian products in the headline jobs."""
 
+import re
+
 import pytest
 
 from basketlens.plans import jobs
@@ -13,3 +15,23 @@ def test_plan_shape(spark, small_dir, name):
     plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan, forbidden
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _line_scans(plan: str) -> int:
+    return len(re.findall(r"FileScan parquet \[transaction_id#\d+L,sku_id#", plan))
+
+
+def _moves_by_customer(plan: str) -> int:
+    return len(re.findall(r"Exchange hashpartitioning\(customer_id#\d+L,", plan))
+
+
+@pytest.mark.parametrize("job", ["groups", "groups_last_n", "groups_line_grain", "group_demand_indices", "offer_average_check",
+                                 "offer_average_check_last_n", "cross_sell_groups"])
+def test_lines_are_read_once_and_move_once_by_customer(spark, small_dir, job):
+    plan = _plan(getattr(jobs, job)(spark, small_dir))
+    assert _line_scans(plan) == 1
+    assert _moves_by_customer(plan) == 1
