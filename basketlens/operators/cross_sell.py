@@ -7,44 +7,77 @@ the offered SKU is the one the customer already bought there with the largest
 unit margin, and the discount must be fundable from that margin.
 
 One pass over each customer's lines finds the candidates and reduces their
-purchases to one row per (customer, group, store, SKU) with counts and extreme
-margins; every later step works on those few rows.
+purchases to one row per (customer, group, store, SKU) with counts; every later
+step, the lookup of unit margins included, works on those few rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.basis import customer_lines, priced_catalog
-from basketlens.operators.groups import pair_indices, with_gap_deviation, with_visits
-from basketlens.operators.history import PAIR, line_discount_rate, named_pairs
+from basketlens.functions.time import fractional_days
+from basketlens.operators.basis import line_discount_rate, margin_of, priced_catalog, with_receipts
+from basketlens.operators.groups import with_pair_metrics, with_visits
+from basketlens.operators.history import PAIR, named_pairs
 from basketlens.operators.reuse import materialize
 from basketlens.sources.tables import RetailTables
 
 
-def _purchases(tables: RetailTables) -> DataFrame:
-    """(customer, receipt, group) rows of the priced lines with their SKUs, and the customer's primary store.
+def customer_purchases(tables: RetailTables) -> DataFrame:
+    """(customer, receipt, group) rows of the priced lines with their SKUs, all of a customer's in one partition.
 
-    One shuffle brings all of a customer's lines together. Lines without a price
-    come along until the primary store is known, since their receipts are visits too.
+    One shuffle brings the lines of a customer together. Lines without a price come
+    along until the primary store and ``customer_frequency`` (days per visit) are
+    known, since their receipts are visits too. ``skus`` has an entry for each priced line.
     """
-    rate = F.when(F.col("sku_discount") > 0, line_discount_rate())
-    lines = customer_lines(tables).select(
-        "customer_id", "transaction_id", "transaction_datetime", "transaction_store_id", "sku_id", rate.alias("_rate"))
-    margin = F.col("sku_retail_price") - F.col("sku_purchase_price")
+    discounted = F.col("sku_discount") > 0
+    lines = with_receipts(tables.receipt_lines.select(
+        "transaction_id", "sku_id", "sku_amount", "sku_summ_paid", discounted.alias("_discounted"),
+        F.when(discounted, line_discount_rate()).alias("_rate")), tables)
     prices = priced_catalog(tables).select(
-        "transaction_store_id", "sku_id", "group_id", F.lit(True).alias("_priced"), margin.alias("margin"),
-        F.when(F.col("sku_retail_price") > 0, margin / F.col("sku_retail_price")).alias("margin_ratio"))
-    newest = F.max(F.struct("transaction_datetime", "transaction_store_id")).over(Window.partitionBy("customer_id"))
-    return (lines.join(prices, ["transaction_store_id", "sku_id"], "left").repartition("customer_id")
+        "transaction_store_id", "sku_id", "group_id", "sku_purchase_price", F.lit(True).alias("_priced"))
+    margin = margin_of(F.col("sku_summ_paid"), F.col("sku_amount") * F.col("sku_purchase_price"))
+    customer, ts = Window.partitionBy("customer_id"), F.col("transaction_datetime")
+    newest = F.max(F.struct("transaction_datetime", "transaction_store_id")).over(customer)
+    visit = F.dense_rank().over(customer.orderBy("transaction_datetime", "transaction_id"))
+    return (lines.join(prices, ["transaction_store_id", "sku_id"], "left")
+            .select("customer_id", "transaction_datetime", "transaction_id", "transaction_store_id", "transaction_summ",
+                    "group_id", "_priced", "sku_id", "_discounted", "_rate", margin.alias("_margin"))
+            .repartition("customer_id")
             .groupBy("customer_id", "transaction_datetime", "transaction_id", "transaction_store_id", "group_id", "_priced")
-            .agg(F.min("_rate").alias("min_pos_rate"),
-                 F.collect_list(F.struct("sku_id", "margin", "margin_ratio")).alias("skus"))
+            .agg(F.max("transaction_summ").alias("transaction_summ"), F.count_if("_discounted").alias("disc_lines"),
+                 F.min("_rate").alias("min_pos_rate"), F.sum("_margin").alias("margin"), F.collect_list("sku_id").alias("skus"))
             .withColumn("at_primary", F.col("transaction_store_id") == newest["transaction_store_id"])
-            .where(F.col("_priced")))
+            .withColumn("_visit", visit)
+            .withColumn("customer_frequency", fractional_days(F.min(ts).over(customer), F.max(ts).over(customer))
+                        / F.max("_visit").over(customer).cast("double"))
+            .where(F.col("_priced")).drop("_priced", "_visit"))
+
+
+def with_candidates(purchases: DataFrame, fin: dt.datetime, max_churn_index: float = 3,
+                    max_stability_index: float = 0.5) -> DataFrame:
+    """Named groups of ``customer_purchases`` with their metrics up to ``fin``, and whether the pair is a ``candidate``."""
+    rows = with_pair_metrics(named_pairs(purchases), fin)
+    present = F.max("at_primary").over(Window.partitionBy(*PAIR))
+    return rows.withColumn("candidate", F.coalesce(
+        present & (F.col("group_churn_rate") <= F.lit(float(max_churn_index)))
+        & (F.col("group_stability_index") < F.lit(float(max_stability_index))), F.lit(False)))
+
+
+def with_unit_margins(skus: DataFrame, tables: RetailTables) -> DataFrame:
+    """Add the largest unit margin and fundable share of each SKU at its store.
+
+    The prices are looked up for the few SKUs of candidates, not carried along with every line.
+    """
+    margin = F.col("sku_retail_price") - F.col("sku_purchase_price")
+    prices = priced_catalog(tables).groupBy("transaction_store_id", "sku_id").agg(
+        F.max(margin).alias("max_margin"),
+        F.max(F.when(F.col("sku_retail_price") > 0, margin / F.col("sku_retail_price"))).alias("max_margin_ratio"))
+    return skus.join(prices, ["transaction_store_id", "sku_id"])
 
 
 def candidate_skus(tables: RetailTables, max_churn_index: float = 3, max_stability_index: float = 0.5) -> DataFrame:
@@ -56,26 +89,11 @@ def candidate_skus(tables: RetailTables, max_churn_index: float = 3, max_stabili
     are those of the default ``group_metrics``, up to the analysis date; purchases
     count whatever their date.
     """
-    fin = tables.analysis_moment()
-    ts, pair = F.col("transaction_datetime"), Window.partitionBy(*PAIR)
-    seen = ts <= F.lit(fin).cast("timestamp_ntz")
-    totals = {
-        "_first": F.min(F.when(seen, ts)), "_last": F.max(F.when(seen, ts)), "_n": F.count_if(seen),
-        "_upto_last": F.max(F.when(seen, F.col("_upto"))), "_before_first": F.min(F.when(seen, F.col("_before"))),
-        "_total": F.sum(F.when(seen, F.col("_deviation"))),
-        "_min_rate": F.min(F.when(seen, F.col("min_pos_rate"))), "_present": F.max("at_primary"),
-    }
-    rows = with_gap_deviation(named_pairs(with_visits(_purchases(tables))), until=fin).withColumns(
-        {name: total.over(pair) for name, total in totals.items()})
-    churn, stability, affinity = pair_indices(F.col("_first"), F.col("_last"), F.col("_n"),
-                                              F.col("_upto_last") - F.col("_before_first"), F.col("_total"), fin)
-    metrics = {"group_affinity_index": affinity, "group_minimum_discount": F.coalesce(F.col("_min_rate"), F.lit(0).cast("decimal(38,18)"))}
-    return (rows.where(F.col("_present") & (F.col("_n") > 0) & (churn <= F.lit(float(max_churn_index)))
-                       & (stability < F.lit(float(max_stability_index))))
-            .select(*PAIR, "transaction_store_id", "at_primary", *(c.alias(name) for name, c in metrics.items()), F.inline("skus"))
-            .groupBy(*PAIR, "transaction_store_id", "sku_id", "at_primary", *metrics)
-            .agg(F.count(F.lit(1)).alias("rows"), F.max("margin").alias("max_margin"),
-                 F.max("margin_ratio").alias("max_margin_ratio")))
+    rows = with_candidates(with_visits(customer_purchases(tables)), tables.analysis_moment(), max_churn_index, max_stability_index)
+    keys = [*PAIR, "transaction_store_id", "at_primary", "group_affinity_index", "group_minimum_discount"]
+    skus = (rows.where(F.col("candidate")).select(*keys, F.explode("skus").alias("sku_id"))
+            .groupBy(*keys, "sku_id").agg(F.count(F.lit(1)).alias("rows")))
+    return with_unit_margins(skus, tables)
 
 
 def candidate_groups(skus: DataFrame) -> DataFrame:
@@ -145,25 +163,26 @@ def cross_sell_discount(rows: DataFrame, allow_margin_share: float = 30) -> Data
         "offer_discount_depth", F.when(depth == 0, F.lit(5)).otherwise(depth))
 
 
-def cross_sell_parts(tables: RetailTables, max_churn_index: float = 3,
-                     max_stability_index: float = 0.5) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Candidate pairs, their best SKUs and their ``candidate_skus``."""
-    skus = materialize(candidate_skus(tables, max_churn_index, max_stability_index))
+def cross_sell_parts(tables: RetailTables, max_churn_index: float = 3, max_stability_index: float = 0.5,
+                     skus: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Candidate pairs, their best SKUs and their ``candidate_skus``, which can be given as ``skus``."""
+    skus = materialize(skus if skus is not None else candidate_skus(tables, max_churn_index, max_stability_index))
     return candidate_groups(skus), best_skus(skus.where(F.col("at_primary")), tables.products), skus
 
 
 def offer_cross_sell(tables: RetailTables, count_groups: int = 5, max_churn_index: float = 3,
                      max_stability_index: float = 0.5, max_sku_share: float = 100,
                      allow_margin_share: float = 30, rank_by: str = "group_id",
-                     share_scope: str = "global") -> DataFrame:
+                     share_scope: str = "global", skus: DataFrame | None = None) -> DataFrame:
     """Distinct (customer, SKU name, discount) cross-sell offers.
 
     A group cut by rank is not replaced by a later one, and an unfunded group
     still uses its place. ``share_scope="global"`` tests one chain-wide share
     of purchases already going to the chosen SKUs (by name); ``"pair"`` tests
-    each pair's own share (by SKU id).
+    each pair's own share (by SKU id). Pass ``candidate_skus`` as ``skus`` when they
+    are already computed with the same limits.
     """
-    candidates, best, counts = cross_sell_parts(tables, max_churn_index, max_stability_index)
+    candidates, best, counts = cross_sell_parts(tables, max_churn_index, max_stability_index, skus)
     parts = share_parts(candidates, best, counts, tables.products)
     kept = rank_candidates(candidates, count_groups, rank_by)
     rows = cross_sell_discount(kept.join(best.drop("k"), PAIR), allow_margin_share).where(F.col("funded"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.time import whole_days
-from basketlens.operators.basis import sales_lines
+from basketlens.operators.basis import measured_lines
 from basketlens.operators.customers import customer_summary
 from basketlens.operators.groups import MarginLastN, MarginOverWindow, customer_facts, group_metrics, with_visits
 from basketlens.operators.history import PAIR, receipt_groups
@@ -29,7 +29,7 @@ OFFER_COLUMNS = ["customer_id", "required_check_measure", "group_name", "offer_d
 def default_groups(tables: RetailTables) -> DataFrame:
     """Group metrics over the default window: every sale up to the analysis date."""
     fin = tables.analysis_moment()
-    window = lines_in_period(sales_lines(tables), None, fin)
+    window = lines_in_period(measured_lines(tables), None, fin)
     return group_metrics(window, fin)
 
 
@@ -52,14 +52,29 @@ def target_average_check(facts: DataFrame, avg_coeff: Decimal | str = Decimal("1
         "customer_id", _check_target(F.col("_summ"), F.col("_n"), avg_coeff).alias("required_check_measure"))
 
 
-def _with_check_target(facts: DataFrame, avg_coeff: Decimal | str) -> DataFrame:
-    """Add the customer's ``target_average_check`` to each row of ``with_visits``."""
+def with_check_target(facts: DataFrame, avg_coeff: Decimal | str = Decimal("1.15"), seen: Column | None = None) -> DataFrame:
+    """Add the customer's ``target_average_check`` to each row of ``with_visits``; with ``seen``, only such receipts count."""
     customer = Window.partitionBy("customer_id")
-    receipt = F.col("_first_row")
+    receipt = F.col("_first_row") if seen is None else F.col("_first_row") & seen
     return facts.withColumn("required_check_measure", _check_target(
         F.sum(F.when(receipt, F.col("transaction_summ"))).over(customer), F.count_if(receipt).over(customer), avg_coeff))
 
 
+def _eligible(max_churn_ind: float, max_disc_share: float) -> Column:
+    return ((F.col("group_churn_rate") <= F.lit(float(max_churn_ind)))
+            & (F.round(F.col("group_discount_share") * 100, 9) < F.lit(float(max_disc_share))))
+
+
+def _funded(allow_share: float) -> Column:
+    return (F.round(F.col("group_margin") * F.lit(Decimal(str(allow_share))) / 100, 4)
+            > discount_depth(F.col("group_minimum_discount")))
+
+
+def can_carry_offer(max_churn_ind: float = 3, max_disc_share: float = 70, allow_share: float = 30) -> Column:
+    """Whether a pair's metrics alone allow it among the candidates of ``reward_groups``."""
+    return F.coalesce(_eligible(max_churn_ind, max_disc_share) & _funded(allow_share), F.lit(False))
+
+
 def eligible_groups(groups: DataFrame, sku_groups: DataFrame, max_churn_ind: float = 3,
                     max_disc_share: float = 70) -> DataFrame:
     """Pairs with churn <= limit and 100 x discount share < limit (strict), in a named group.
@@ -67,9 +82,7 @@ def eligible_groups(groups: DataFrame, sku_groups: DataFrame, max_churn_ind: flo
     The share is rounded to nine decimals first, so that 29 of 50 is not below 58.
     """
     names = sku_groups.select("group_id", "group_name").dropDuplicates(["group_id"])
-    return (groups.where((F.col("group_churn_rate") <= F.lit(float(max_churn_ind)))
-                         & (F.round(F.col("group_discount_share") * 100, 9) < F.lit(float(max_disc_share))))
-            .join(names, "group_id"))
+    return groups.where(_eligible(max_churn_ind, max_disc_share)).join(names, "group_id")
 
 
 def discount_depth(min_discount: Column) -> Column:
@@ -90,11 +103,9 @@ def reward_groups(groups: DataFrame, sku_groups: DataFrame, max_churn_ind: float
     offer rule; a NULL margin fails it. Ties on the rounded affinity are kept.
     ``carried`` columns of ``groups`` stay in the result.
     """
-    depth = discount_depth(F.col("group_minimum_discount"))
-    funded = F.round(F.col("group_margin") * F.lit(Decimal(str(allow_share))) / 100, 4) > depth
     candidates = (eligible_groups(groups, sku_groups, max_churn_ind, max_disc_share)
-                  .withColumn("offer_discount_depth", depth)
-                  .where(funded)
+                  .withColumn("offer_discount_depth", discount_depth(F.col("group_minimum_discount")))
+                  .where(_funded(allow_share))
                   .withColumn("_aff", F.round(F.col("group_affinity_index").cast("decimal(38,18)"), 4)
                               .cast("decimal(10,4)")))
     # Each customer has at most one row per product group, so this window is small.
@@ -115,16 +126,26 @@ def offer_average_check(tables: RetailTables, window_kind: str = "period",
                         start: dt.datetime | None = dt.datetime(2010, 1, 1), end: dt.datetime | None = None,
                         tr_num: int = 100, avg_coeff: Decimal | str = Decimal("1.15"),
                         max_churn_ind: float = 3, max_disc_share: float = 70, allow_share: float = 30,
-                        margin_cap: int | None = None) -> DataFrame:
+                        margin_cap: int | None = None, groups: DataFrame | None = None) -> DataFrame:
     """Offers to raise the average check: a target amount and a discount on the best group.
 
     ``window_kind="period"`` uses the clamped (start, end) period;
     ``"count"`` each customer's newest ``tr_num`` receipts. ``margin_cap``
-    counts margin only over the chain's newest ``margin_cap`` window receipts.
+    counts margin only over the chain's newest ``margin_cap`` window receipts. Pass the
+    metrics of the window's groups with each customer's ``required_check_measure`` as
+    ``groups`` when they are already computed.
     """
     _check_arguments(start, end, tr_num)
+    if groups is None:
+        groups = _window_groups(tables, window_kind, start, end, tr_num, avg_coeff, margin_cap)
+    return reward_groups(groups, tables.sku_groups, max_churn_ind, max_disc_share, allow_share,
+                         carried=["required_check_measure"]).select(*OFFER_COLUMNS)
+
+
+def _window_groups(tables: RetailTables, window_kind: str, start: dt.datetime | None, end: dt.datetime | None,
+                   tr_num: int, avg_coeff: Decimal | str, margin_cap: int | None) -> DataFrame:
     st, fin = clamp_period(tables, start, end)
-    lines = sales_lines(tables)
+    lines = measured_lines(tables)
     if window_kind == "period":
         window = lines_in_period(lines, st, fin)
         margin = MarginOverWindow()
@@ -138,23 +159,23 @@ def offer_average_check(tables: RetailTables, window_kind: str = "period",
     # The newest receipts of each customer already lie together.
     carried = ["transaction_summ"]
     facts = customer_facts(window, carried) if window_kind == "period" else receipt_groups(window, carried)
-    groups = group_metrics(None, fin, margin=margin, facts=_with_check_target(with_visits(facts), avg_coeff),
-                           more={"required_check_measure": F.max("required_check_measure")})
-    return reward_groups(groups, tables.sku_groups, max_churn_ind, max_disc_share, allow_share,
-                         carried=["required_check_measure"]).select(*OFFER_COLUMNS)
+    return group_metrics(None, fin, margin=margin, facts=with_check_target(with_visits(facts), avg_coeff),
+                         more={"required_check_measure": F.max("required_check_measure")})
 
 
 def target_transaction_count(tables: RetailTables, start: dt.datetime = dt.datetime(2024, 7, 1),
-                             end: dt.datetime = dt.datetime(2024, 7, 31), tr_num: int = 1) -> DataFrame:
+                             end: dt.datetime = dt.datetime(2024, 7, 31), tr_num: int = 1,
+                             summary: DataFrame | None = None) -> DataFrame:
     """Visits to ask of each customer in a campaign: round(days / frequency) + tr_num.
 
-    Customers with frequency 0 are omitted.
+    Customers with frequency 0 are omitted. Pass each customer's ``customer_frequency``
+    as ``summary`` when it is already computed.
     """
     if start > end:
         raise ValueError(f"campaign start {start} is after its end {end}")
     days = whole_days(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")).cast("double")
-    summary = customer_summary(tables).where(F.col("customer_frequency") > 0)
-    return summary.select(
+    summary = summary if summary is not None else customer_summary(tables)
+    return summary.where(F.col("customer_frequency") > 0).select(
         "customer_id",
         (F.round(days / F.col("customer_frequency")).cast("long") + F.lit(tr_num)).alias("required_transactions_count"))
 
@@ -162,16 +183,18 @@ def target_transaction_count(tables: RetailTables, start: dt.datetime = dt.datet
 def offer_visit_frequency(tables: RetailTables, start: dt.datetime = dt.datetime(2024, 7, 1),
                           end: dt.datetime = dt.datetime(2024, 7, 31), tr_num: int = 1,
                           max_churn_ind: float = 3, max_disc_share: float = 70,
-                          allow_share: float = 30, average_check_offers: DataFrame | None = None) -> DataFrame:
+                          allow_share: float = 30, average_check_offers: DataFrame | None = None,
+                          summary: DataFrame | None = None) -> DataFrame:
     """Offers to raise visit frequency: a visit target for the campaign and a group discount.
 
     Groups are chosen as for the average-check offer with its default window;
     the campaign dates do not affect the choice. Pass that offer's result as
-    ``average_check_offers`` when it is already computed with the same limits.
+    ``average_check_offers`` when it is already computed with the same limits, and
+    likewise ``summary`` for ``target_transaction_count``.
     """
     if start > end:
         raise ValueError(f"campaign start {start} is after its end {end}")
-    targets = target_transaction_count(tables, start, end, tr_num)
+    targets = target_transaction_count(tables, start, end, tr_num, summary)
     offers = average_check_offers if average_check_offers is not None else offer_average_check(
         tables, max_churn_ind=max_churn_ind, max_disc_share=max_disc_share, allow_share=allow_share)
     return (offers.join(targets, "customer_id")

@@ -7,8 +7,9 @@ import pytest
 
 from builders import T0, line, tables
 from basketlens.functions.rules import RUSSIAN_LABELS
-from basketlens.operators import basis, customers, groups, mailing, windows
+from basketlens.operators import basis, cross_sell, customers, groups, mailing, offers, windows
 from basketlens.operators.backtest import campaign_backtest
+from basketlens.plans.campaign import personal_offers
 from basketlens.sources.tables import SCHEMAS
 
 DAY = dt.timedelta(days=1)
@@ -92,3 +93,23 @@ def test_profile_with_other_labels(spark):
     plain, russian = (customers.customers(t, labels=x).first().asDict() for x in (None, RUSSIAN_LABELS))
     assert {c for c in plain if plain[c] != russian[c]} == set(RUSSIAN_LABELS)
     assert russian["customer_average_check_segment"] == RUSSIAN_LABELS["customer_average_check_segment"][plain["customer_average_check_segment"]]
+
+
+def test_combined_offers_equal_the_separate_ones(spark):
+    # Purchases before 2010 count for cross-sell offers only; SKU 999 has no price, but its receipts are visits.
+    old = dt.datetime(2009, 6, 1)
+    days = [old, old + DAY, *(dt.datetime(2024, 1, 1) + DAY * x for x in (0, 9, 11, 90, 91, 170)), dt.datetime(2024, 8, 1)]
+    receipts = [(100 * c + i, 100 * c, 100 + i, day, 1 + (i + c) % 2) for c in (1, 2, 3) for i, day in enumerate(days)]
+    t = tables(spark, personal=[(i, "Anna", "Smith", None, None) for i in (1, 2, 3)], cards=[(100 * c, c) for c in (1, 2, 3)],
+               receipts=receipts + [(999, 100, 5, dt.datetime(2024, 3, 1), 1)],
+               lines=[line(999, 999, 5), *(line(r[0], 10 if (r[0] + r[0] // 100) % 3 else 20, 100, discount=r[0] % 4 // 3 * 7) for r in receipts),
+                      *(line(r[0], 21, 60) for r in receipts[::2])])
+    found = {}
+    for r in personal_offers(t).collect():
+        found.setdefault(r.offer_type, []).append(r)
+    checks = sorted((r.customer_id, r.required_check_measure, r.group_name, r.offer_discount_depth) for r in found["average_check"])
+    visits = sorted((r.customer_id, r.required_transactions_count, r.group_name, r.offer_discount_depth) for r in found["visit_frequency"])
+    skus = sorted((r.customer_id, r.sku_name, r.offer_discount_depth) for r in found.get("cross_sell", []))
+    assert checks and checks == sorted(tuple(r) for r in offers.offer_average_check(t).collect())
+    assert visits == sorted(tuple(r)[:1] + tuple(r)[3:] for r in offers.offer_visit_frequency(t).collect())
+    assert skus == sorted(tuple(r) for r in cross_sell.offer_cross_sell(t).collect())

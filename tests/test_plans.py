@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from basketlens.plans import jobs
+from basketlens.operators import cross_sell
+from basketlens.plans import campaign, jobs
+from basketlens.sources.tables import read_tables
 
 HEADLINE = ["customers", "purchase_history", "periods", "groups", "offer_average_check",
             "offer_visit_frequency", "offer_cross_sell", "customers_line_grain", "segment_transitions"]
@@ -35,3 +37,14 @@ def test_lines_are_read_once_and_move_once_by_customer(spark, small_dir, job):
     plan = _plan(getattr(jobs, job)(spark, small_dir))
     assert _line_scans(plan) == 1
     assert _moves_by_customer(plan) == 1
+
+
+def test_all_kinds_of_offers_share_one_reading_of_the_lines(spark, small_dir, monkeypatch):
+    plans = []
+    for module in (campaign, cross_sell):
+        def noted(df, store=module.materialize):
+            plans.append(_plan(df))
+            return store(df)
+        monkeypatch.setattr(module, "materialize", noted)
+    plans.append(_plan(campaign.personal_offers(read_tables(spark, small_dir))))
+    assert sum(map(_line_scans, plans)) == 1
