@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.time import whole_days
 from basketlens.operators.basis import measured_lines
 from basketlens.operators.customers import customer_summary
-from basketlens.operators.groups import MarginLastN, MarginOverWindow, customer_facts, group_metrics, with_visits
+from basketlens.operators.groups import MarginOnReceipts, MarginOverWindow, chain_newest_receipts, customer_facts, group_metrics, with_visits
 from basketlens.operators.history import PAIR, receipt_groups
 from basketlens.operators.windows import clamp_period, lines_in_period, lines_last_n
 from basketlens.sources.tables import RetailTables
@@ -155,7 +155,8 @@ def _window_groups(tables: RetailTables, window_kind: str, start: dt.datetime |
     else:
         raise ValueError(f"unknown window kind {window_kind!r}")
     if margin_cap is not None:
-        margin = MarginLastN(margin_cap)
+        # Looked up in the lines as they are, before they move to their customers.
+        margin = MarginOnReceipts(chain_newest_receipts(window, margin_cap))
     # The newest receipts of each customer already lie together.
     carried = ["transaction_summ"]
     facts = customer_facts(window, carried) if window_kind == "period" else receipt_groups(window, carried)

@@ -39,6 +39,10 @@ def test_lines_are_read_once_and_move_once_by_customer(spark, small_dir, job):
     assert _moves_by_customer(plan) == 1
 
 
+def test_capped_offers_move_lines_once_by_customer(spark, small_dir):
+    assert _moves_by_customer(_plan(jobs.offer_average_check_capped(spark, small_dir))) == 1
+
+
 def test_all_kinds_of_offers_share_one_reading_of_the_lines(spark, small_dir, monkeypatch):
     plans = []
     for module in (campaign, cross_sell):
