@@ -42,14 +42,13 @@ def start_offer_refresh(tables: RetailTables, stream: DataFrame, state_dir: str,
         # A rerun batch appends the same rows again; identical rows are one record.
         records = spark.read.parquet(f"{base}/records").drop("batch_id").distinct()
         current = _current_tables(tables, records)
-        # The merged inputs are computed once per batch and released after the commit.
+        # The merged receipts are computed once per batch and released after the commit.
+        # The offers read the lines only once, so these are not stored.
         receipts = current.receipts.persist(StorageLevel.DISK_ONLY)
-        lines = current.receipt_lines.persist(StorageLevel.DISK_ONLY)
         try:
-            store.publish(personal_offers(current.replace(receipts=receipts, receipt_lines=lines)), f"{base}/offers")
+            store.publish(personal_offers(current.replace(receipts=receipts)), f"{base}/offers")
         finally:
             receipts.unpersist()
-            lines.unpersist()
 
     writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{base}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
