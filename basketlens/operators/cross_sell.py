@@ -27,13 +27,8 @@ from basketlens.operators.reuse import materialize
 from basketlens.sources.tables import RetailTables
 
 
-def customer_purchases(tables: RetailTables) -> DataFrame:
-    """(customer, receipt, group) rows of the priced lines with their SKUs, all of a customer's in one partition.
-
-    One shuffle brings the lines of a customer together. Lines without a price come
-    along until the primary store and ``customer_frequency`` (days per visit) are
-    known, since their receipts are visits too. ``skus`` has an entry for each priced line.
-    """
+def _all_purchases(tables: RetailTables) -> DataFrame:
+    """``customer_purchases`` with the lines that have no price, whose receipts are visits too."""
     discounted = F.col("sku_discount") > 0
     lines = with_receipts(tables.receipt_lines.select(
         "transaction_id", "sku_id", "sku_amount", "sku_summ_paid", discounted.alias("_discounted"),
@@ -54,14 +49,46 @@ def customer_purchases(tables: RetailTables) -> DataFrame:
             .withColumn("at_primary", F.col("transaction_store_id") == newest["transaction_store_id"])
             .withColumn("_visit", visit)
             .withColumn("customer_frequency", fractional_days(F.min(ts).over(customer), F.max(ts).over(customer))
-                        / F.max("_visit").over(customer).cast("double"))
-            .where(F.col("_priced")).drop("_priced", "_visit"))
+                        / F.max("_visit").over(customer).cast("double")))
+
+
+def customer_purchases(tables: RetailTables) -> DataFrame:
+    """(customer, receipt, group) rows of the priced lines with their SKUs, all of a customer's in one partition.
+
+    One shuffle brings the lines of a customer together. Lines without a price come
+    along until the primary store and ``customer_frequency`` (days per visit) are
+    known, since their receipts are visits too. ``skus`` has an entry for each priced line.
+    """
+    return _all_purchases(tables).where(F.col("_priced")).drop("_priced", "_visit")
+
+
+def purchases_and_totals(tables: RetailTables) -> DataFrame:
+    """``customer_purchases`` and one more row for each customer, whose ``totals`` are those of ``summary_from_totals``.
+
+    That row has no receipt, time or group, and ``totals`` is NULL in all others.
+    Customers whose lines all lack a price have only that row.
+    """
+    customer, ts = Window.partitionBy("customer_id"), F.col("transaction_datetime")
+    in_order = customer.orderBy("transaction_datetime", "transaction_id")
+    new_receipt = ~F.lag("transaction_id").over(in_order).eqNullSafe(F.col("transaction_id"))
+    rows = (_all_purchases(tables).withColumn("_summ", F.when(new_receipt, F.col("transaction_summ")))
+            .withColumn("_first_row", F.row_number().over(in_order) == 1))
+    totals = F.struct(
+        F.sum("_summ").over(customer).alias("_summ"), F.max("_visit").over(customer).alias("_n"),
+        F.min(ts).over(customer).alias("_first"), F.max(ts).over(customer).alias("_last"),
+        F.max(F.when(F.col("at_primary"), F.col("transaction_store_id"))).over(customer).alias("customer_primary_store"))
+    kinds = F.array_compact(F.array(F.when(F.col("_priced"), F.lit(False)), F.when(F.col("_first_row"), F.lit(True))))
+    rows = rows.withColumn("totals", totals).withColumn("_is_total", F.explode(kinds))
+    return rows.withColumns({
+        "totals": F.when(F.col("_is_total"), F.col("totals")),
+        **{c: F.when(~F.col("_is_total"), F.col(c)) for c in ("transaction_id", "transaction_datetime", "group_id", "skus")},
+    }).drop("_priced", "_visit", "_summ", "_first_row", "_is_total")
 
 
 def with_candidates(purchases: DataFrame, fin: dt.datetime, max_churn_index: float = 3,
                     max_stability_index: float = 0.5) -> DataFrame:
-    """Named groups of ``customer_purchases`` with their metrics up to ``fin``, and whether the pair is a ``candidate``."""
-    rows = with_pair_metrics(named_pairs(purchases), fin)
+    """``customer_purchases`` of named groups with their metrics up to ``fin``, and whether the pair is a ``candidate``."""
+    rows = with_pair_metrics(purchases, fin)
     present = F.max("at_primary").over(Window.partitionBy(*PAIR))
     return rows.withColumn("candidate", F.coalesce(
         present & (F.col("group_churn_rate") <= F.lit(float(max_churn_index)))
@@ -89,7 +116,8 @@ def candidate_skus(tables: RetailTables, max_churn_index: float = 3, max_stabili
     are those of the default ``group_metrics``, up to the analysis date; purchases
     count whatever their date.
     """
-    rows = with_candidates(with_visits(customer_purchases(tables)), tables.analysis_moment(), max_churn_index, max_stability_index)
+    purchases = named_pairs(with_visits(customer_purchases(tables)))
+    rows = with_candidates(purchases, tables.analysis_moment(), max_churn_index, max_stability_index)
     keys = [*PAIR, "transaction_store_id", "at_primary", "group_affinity_index", "group_minimum_discount"]
     skus = (rows.where(F.col("candidate")).select(*keys, F.explode("skus").alias("sku_id"))
             .groupBy(*keys, "sku_id").agg(F.count(F.lit(1)).alias("rows")))

@@ -45,9 +45,14 @@ def visit_summary(visits: DataFrame, analysis_moment: dt.datetime) -> DataFrame:
         F.max_by("transaction_store_id", F.struct("transaction_datetime", "transaction_store_id"))
         .alias("customer_primary_store"),
     )
+    return summary_from_totals(agg, analysis_moment)
+
+
+def summary_from_totals(totals: DataFrame, analysis_moment: dt.datetime) -> DataFrame:
+    """``visit_summary`` from each customer's receipts ``_n``, their sum ``_summ``, ``_first``, ``_last`` and primary store."""
     frequency = fractional_days(F.col("_first"), F.col("_last")) / F.col("_n").cast("double")
     inactive = fractional_days(F.col("_last"), F.lit(analysis_moment).cast("timestamp_ntz"))
-    return (agg.select(
+    return (totals.select(
         "customer_id",
         (F.col("_summ").cast("double") / F.col("_n").cast("double")).alias("customer_average_check"),
         frequency.alias("customer_frequency"),

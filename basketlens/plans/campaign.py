@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators import basis, cross_sell, history, offers, windows
+from basketlens.operators.customers import summary_from_totals
 from basketlens.operators.groups import with_pair_metrics, with_visits
 from basketlens.operators.reuse import materialize
 from basketlens.sources import store
@@ -32,18 +33,19 @@ def _conform(df: DataFrame, offer_type: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _offer_basis(tables: RetailTables) -> tuple[DataFrame, DataFrame]:
+def _offer_basis(tables: RetailTables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """What the offers are chosen from: metrics of the groups that can carry one, and the cross-sell candidates' SKUs.
 
-    The lines are read and moved once for both. Average-check offers measure the
+    Each customer's totals for the profile come third. The lines are read and moved once for all. Average-check offers measure the
     clamped default period and cross-sell offers all purchases up to the analysis
     date, so each pair is measured twice where its rows lie.
     """
     moment = tables.analysis_moment()
     start, fin = windows.clamp_period(tables, dt.datetime(2010, 1, 1), None)
     seen = F.col("transaction_datetime").between(F.lit(start).cast("timestamp_ntz"), F.lit(fin).cast("timestamp_ntz"))
-    purchases = offers.with_check_target(with_visits(cross_sell.customer_purchases(tables)), seen=seen)
-    found = cross_sell.with_candidates(purchases, moment)
+    purchases = offers.with_check_target(with_visits(cross_sell.purchases_and_totals(tables)), seen=seen)
+    has_totals = F.col("totals").isNotNull()
+    found = cross_sell.with_candidates(purchases.where(F.col("group_id").isNotNull() | has_totals), moment)
     sku_keys = ["transaction_store_id", "at_primary", "group_affinity_index", "group_minimum_discount"]
     candidate = F.col("candidate")
     found = found.withColumn("_candidate", F.when(candidate, F.struct(*sku_keys)))
@@ -51,23 +53,29 @@ def _offer_basis(tables: RetailTables) -> tuple[DataFrame, DataFrame]:
                        "group_margin", "required_check_measure", "customer_frequency")
     rows = (with_pair_metrics(found, fin, since=start)
             .withColumn("_carrier", F.when(offers.can_carry_offer(), carried))
-            .where(candidate | F.col("_carrier").isNotNull())
-            .select(*history.PAIR, "_candidate", "_carrier", F.explode_outer(F.when(candidate, F.col("skus"))).alias("sku_id")))
-    stored = materialize(rows.groupBy(*history.PAIR, "_candidate", "_carrier", "sku_id").agg(F.count(F.lit(1)).alias("rows")))
+            .where(candidate | F.col("_carrier").isNotNull() | has_totals)
+            .select(*history.PAIR, "_candidate", "_carrier", "totals", F.explode_outer(F.when(candidate, F.col("skus"))).alias("sku_id")))
+    stored = materialize(rows.groupBy(*history.PAIR, "_candidate", "_carrier", "totals", "sku_id").agg(F.count(F.lit(1)).alias("rows")))
     groups = stored.where(F.col("_carrier").isNotNull()).select(*history.PAIR, "_carrier.*").distinct()
     skus = stored.where(F.col("_candidate").isNotNull()).select(*history.PAIR, "_candidate.*", "sku_id", "rows")
-    return groups, cross_sell.with_unit_margins(skus, tables)
+    return groups, cross_sell.with_unit_margins(skus, tables), stored.where(has_totals).select("customer_id", "totals.*")
 
 
-def personal_offers(tables: RetailTables) -> DataFrame:
-    """All three kinds of offers, default parameters, in one table with an ``offer_type`` column."""
-    groups, skus = _offer_basis(tables)
+def offers_and_summary(tables: RetailTables) -> tuple[DataFrame, DataFrame]:
+    """``personal_offers`` and the ``customer_summary`` of all customers, from one reading of the lines."""
+    groups, skus, totals = _offer_basis(tables)
     average_check = materialize(offers.offer_average_check(tables, groups=groups))
     visits = offers.offer_visit_frequency(tables, average_check_offers=average_check,
                                           summary=groups.select("customer_id", "customer_frequency").distinct())
-    return (_conform(average_check, "average_check")
-            .unionByName(_conform(visits, "visit_frequency"))
-            .unionByName(_conform(cross_sell.offer_cross_sell(tables, skus=skus), "cross_sell")))
+    campaign = (_conform(average_check, "average_check")
+                .unionByName(_conform(visits, "visit_frequency"))
+                .unionByName(_conform(cross_sell.offer_cross_sell(tables, skus=skus), "cross_sell")))
+    return campaign, summary_from_totals(totals, tables.analysis_moment())
+
+
+def personal_offers(tables: RetailTables) -> DataFrame:
+    """All three kinds of offers, default parameters, in one table with an ``offer_type`` column."""
+    return offers_and_summary(tables)[0]
 
 
 def write_campaign(campaign: DataFrame, folder: str) -> int:

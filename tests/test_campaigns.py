@@ -9,8 +9,8 @@ from builders import T0, line, tables
 from basketlens.functions.rules import RUSSIAN_LABELS
 from basketlens.operators import basis, cross_sell, customers, groups, mailing, offers, windows
 from basketlens.operators.backtest import campaign_backtest
-from basketlens.plans.campaign import personal_offers
-from basketlens.sources.tables import SCHEMAS
+from basketlens.plans.campaign import offers_and_summary, personal_offers
+from basketlens.sources.tables import SCHEMAS, read_tables
 
 DAY = dt.timedelta(days=1)
 
@@ -113,3 +113,16 @@ def test_combined_offers_equal_the_separate_ones(spark):
     assert checks and checks == sorted(tuple(r) for r in offers.offer_average_check(t).collect())
     assert visits == sorted(tuple(r)[:1] + tuple(r)[3:] for r in offers.offer_visit_frequency(t).collect())
     assert skus == sorted(tuple(r) for r in cross_sell.offer_cross_sell(t).collect())
+
+
+def test_summary_of_customers_comes_with_the_offers(spark, small_dir):
+    # Customer 2 bought nothing that has a price, customer 3 nothing at all; one receipt has lines of several groups.
+    t = tables(spark, personal=[(i, "Anna", "Smith", None, None) for i in (1, 2, 3)], cards=[(100 * c, c) for c in (1, 2, 3)],
+               receipts=[(1, 100, 30, T0, 1), (2, 100, 7, T0 + DAY * 4, 2), (3, 100, 9, T0 + DAY * 4, 1), (4, 200, 5, T0, 2), (5, 300, 8, T0, 1)],
+               lines=[line(1, 10, 10), line(1, 20, 10), line(1, 999, 10), line(2, 10, 7), line(3, 999, 9), line(4, 999, 5)])
+    _, summary = offers_and_summary(t)
+    found = sorted(tuple(r) for r in summary.collect())
+    assert [r[0] for r in found] == [1, 2]
+    assert found == sorted(tuple(r) for r in customers.customer_summary(t).collect())
+    # The receipts are not read a second time for it.
+    assert offers_and_summary(read_tables(spark, small_dir))[1].inputFiles() == []
