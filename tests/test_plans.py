@@ -52,3 +52,11 @@ def test_all_kinds_of_offers_share_one_reading_of_the_lines(spark, small_dir, mo
         monkeypatch.setattr(module, "materialize", noted)
     plans.append(_plan(campaign.personal_offers(read_tables(spark, small_dir))))
     assert sum(map(_line_scans, plans)) == 1
+
+
+def test_backtest_moves_the_receipts_once(spark, small_dir):
+    found = jobs.campaign_backtest(spark, small_dir)
+    assert found.collect()
+    final = _plan(found).split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[transaction_id#\d+L,customer_card_id#", final)) == 1
+    assert "ExistingRDD" not in final
